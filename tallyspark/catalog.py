@@ -22,11 +22,24 @@ from tallyspark.functions.timetext import (
     parse_feed_time,
 )
 from tallyspark.operators import accounts as acc
+from tallyspark.operators import discovery as disc
+from tallyspark.operators import projection as proj
 from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
 from tallyspark.plans import profile as prof
 from tallyspark.plans import staging
-from tallyspark.sources.feeds import ACCOUNTS, ANALYTICS, LEDGER, read_feed
+from tallyspark.operators.normalize import normalize_json
+from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
+from tallyspark.sources.feeds import (
+    ACCOUNT_DATA_SCHEMA,
+    ACCOUNTS,
+    ANALYTICS,
+    LEDGER,
+    LEDGER_DATA_SCHEMA,
+    feed_path,
+    read_feed,
+)
+from tallyspark.sources.files import read_parquet
 
 EXTRACT_AS_OF = "2022-06-01 00:00:00"
 
@@ -225,3 +238,110 @@ def user_profile_calendar(
         _entries(spark, folder), _accounts(spark, folder), _events(spark, folder), as_of
     )
 
+
+
+# --- normalisation and projections ---------------------------------------------
+
+
+def json_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger cells decoded to one column per key path; amount kept as text."""
+    return staging.decode_ledger(_ledger(spark, folder)).drop("timestamp")
+
+
+def json_decode_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON text inside decoded ledger JSON decoded once more (depth two)."""
+    decoded = staging.decode_ledger(_ledger(spark, folder), leaves=("data_meta",))
+    nested = disc.decode_nested_text(decoded, max_depth=2, columns=("data_meta",))
+    return nested.select("doc_id", "data_meta_sync", "data_meta_retries")
+
+
+def flatten_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """Account snapshots flattened to one column per leaf, named by key path."""
+    return staging.flatten_accounts(_accounts_raw(spark, folder))
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The flattened account log without its five leftover columns."""
+    return proj.drop_columns(flatten_nested(spark, folder), staging.ACCOUNT_LEFTOVER_COLUMNS)
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds' user keys under the one name ``user_id``."""
+    accounts = normalize_json(
+        _accounts_raw(spark, folder), "data", ACCOUNT_DATA_SCHEMA, leaves=("data_id",)
+    )
+    ledger = staging.decode_ledger(_ledger(spark, folder), leaves=("data_user_id",))
+    return (
+        proj.rename_columns(accounts, {"data_id": "user_id"})
+        .select(F.lit(ACCOUNTS).alias("source"), "doc_id", "user_id")
+        .unionByName(
+            proj.rename_columns(ledger, {"data_user_id": "user_id"}).select(
+                F.lit(LEDGER).alias("source"), "doc_id", "user_id"
+            )
+        )
+    )
+
+
+def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger time and amount cast in place; values that do not convert are NULL."""
+    decoded = staging.decode_ledger(_ledger(spark, folder), leaves=("data_amount",))
+    casts = {"timestamp": "timestamp", "data_amount": "float"}
+    return proj.cast_columns(decoded, casts).select("doc_id", "timestamp", "data_amount")
+
+
+def select_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The three ledger fields the transaction features use."""
+    staged = staging.stage_ledger(_ledger(spark, folder), leaves=staging.ENTRY_FIELDS)
+    return proj.select_columns(
+        staged,
+        [F.col("data_user_id").alias("user_id"), "data_amount", "data_transaction_type"],
+    )
+
+
+def filter_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger entries whose type is exactly credit or debit."""
+    staged = staging.stage_ledger(_ledger(spark, folder), leaves=staging.ENTRY_FIELDS)
+    kept = proj.filter_by_type(staged)
+    return kept.select(
+        "doc_id", F.col("data_user_id").alias("user_id"), "data_amount", "data_transaction_type"
+    )
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 20 rows of the raw ledger."""
+    return proj.preview(_ledger(spark, folder), 20)
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger export read back as stored."""
+    return read_parquet(spark, feed_path(folder, LEDGER))
+
+
+def normalize_tolerant(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows through a chain of steps, malformed cells kept with raw text."""
+    steps = [
+        lambda df: normalize_json(
+            df,
+            "data",
+            LEDGER_DATA_SCHEMA,
+            leaves=("data_user_id", "data_transaction_type"),
+            bad_data="bad_data",
+        ),
+        lambda df: df.select("doc_id", "data_user_id", "data_transaction_type", "bad_data"),
+    ]
+    return normalize_tolerant_steps(_ledger(spark, folder), steps)
+
+
+def schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat columns and types found in the ledger's JSON cells, every row read."""
+    return disc.discover_json_schema(_ledger(spark, folder), "data")
+
+
+def schema_discovery_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat columns and types of the account log's JSON from a 40% sample."""
+    return disc.discover_json_schema_sampled(_accounts_raw(spark, folder), fraction=0.4)
+
+
+def json_scalar_typing(spark: SparkSession, folder: str) -> DataFrame:
+    """The type each analytics column gets from the JSON scalars it holds."""
+    return disc.scalar_type_table(_events(spark, folder))

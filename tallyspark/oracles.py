@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from tallyspark.operators import feature_sql as fs
 from tallyspark.plans import profile_sql as ps
+from tallyspark.plans import staging_sql as ss
 from tallyspark.plans.feed_sql import FEED_CTES, LEDGER_ENTRIES_SQL
 
 _BODIES = {
@@ -42,12 +43,33 @@ _BODIES = {
     "user_profile_subset": ps.USER_PROFILE_SUBSET_SQL,
     "user_profile_credit_first": ps.USER_PROFILE_CREDIT_FIRST_SQL,
     "user_profile_calendar": ps.USER_PROFILE_CALENDAR_SQL,
+    "stage_transactions": ss.STAGE_TRANSACTIONS_SQL,
+    "stage_users": ss.STAGE_USERS_SQL,
+    "stage_analytics": ss.STAGE_ANALYTICS_SQL,
+    "json_decode": ss.JSON_DECODE_SQL,
+    "json_decode_nested": ss.JSON_DECODE_NESTED_SQL,
+    "cast_columns": ss.CAST_COLUMNS_SQL,
+    "select_columns": ss.SELECT_COLUMNS_SQL,
+    "filter_by_type": ss.FILTER_BY_TYPE_SQL,
+    "normalize_tolerant": ss.NORMALIZE_TOLERANT_SQL,
+    "rename_columns": ss.RENAME_COLUMNS_SQL,
+    "parquet_scan": ss.PARQUET_SCAN_SQL,
+    "flatten_nested": ss.FLATTEN_NESTED_SQL,
+    "drop_columns": ss.DROP_COLUMNS_SQL,
+    "json_scalar_typing": ss.JSON_SCALAR_TYPING_SQL,
 }
 
 
 def oracle_queries() -> dict[str, str]:
     """Full DuckDB SQL per query name, feed decoding included."""
-    return {name: FEED_CTES + body for name, body in _BODIES.items()}
+    return {name: _with_ctes(body) for name, body in _BODIES.items()}
+
+
+def _with_ctes(body: str) -> str:
+    """Prefix the feed expressions; a body with its own WITH is kept whole."""
+    if body.lstrip().lower().startswith("with "):
+        return body
+    return FEED_CTES + body
 
 
 __all__ = ["oracle_queries", "LEDGER_ENTRIES_SQL"]
