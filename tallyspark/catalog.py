@@ -26,8 +26,9 @@ from tallyspark.operators import discovery as disc
 from tallyspark.operators import projection as proj
 from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
+from tallyspark.plans import jobs, quality, staging
 from tallyspark.plans import profile as prof
-from tallyspark.plans import staging
+from tallyspark.session import run_folder
 from tallyspark.operators.normalize import normalize_json
 from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
 from tallyspark.sources.feeds import (
@@ -345,3 +346,31 @@ def schema_discovery_sampled(spark: SparkSession, folder: str) -> DataFrame:
 def json_scalar_typing(spark: SparkSession, folder: str) -> DataFrame:
     """The type each analytics column gets from the JSON scalars it holds."""
     return disc.scalar_type_table(_events(spark, folder))
+
+
+# --- jobs and checks ---------------------------------------------------------
+
+
+def extract_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the three feeds into a new run folder; report rows written per table."""
+    result = jobs.extract(spark, folder, run_folder(spark, "extract"))
+    return jobs.extract_report(spark, result)
+
+
+def transform_job(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF) -> DataFrame:
+    """Extract, then write the profile table from the staged tables; read it back.
+
+    The written table carries the dotted ``calculated_fields.`` names; the
+    returned rows use underscores like the other profile queries.
+    """
+    out = run_folder(spark, "transform")
+    extracted = jobs.extract(spark, folder, out)
+    path = jobs.transform(spark, extracted.folder, out, as_of)
+    return prof.without_dotted_names(read_parquet(spark, path))
+
+
+def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each basic rule, per feed and rule."""
+    return quality.feeds_quality_report(
+        {feed: read_feed(spark, folder, feed) for feed in quality.FEEDS_CHECKED}
+    )

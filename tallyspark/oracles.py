@@ -57,6 +57,9 @@ _BODIES = {
     "flatten_nested": ss.FLATTEN_NESTED_SQL,
     "drop_columns": ss.DROP_COLUMNS_SQL,
     "json_scalar_typing": ss.JSON_SCALAR_TYPING_SQL,
+    "extract_job": ss.EXTRACT_JOB_SQL,
+    "transform_job": ps.USER_PROFILE_SQL,
+    "feed_quality_report": ss.FEED_QUALITY_REPORT_SQL,
 }
 
 

@@ -42,8 +42,8 @@ from (
 )
 """
 
-ACCOUNT_FIELDS_SQL = """
-select doc_id,
+ACCOUNT_FIELDS_SQL = f"""
+select doc_id, data, ok, {feed_time_sql('timestamp')} as ts,
        case when ok then j->>'id' end as user_id,
        case when ok and json_type(j->'rating'->'stars') in ('BIGINT', 'UBIGINT')
             then (j->'rating'->>'stars')::bigint end as stars,

@@ -171,3 +171,34 @@ select names.column_name,
             else 'string' end
 from names left join counts using (column_name)
 """
+
+EXTRACT_JOB_SQL = """
+select 'transaction' as staged, count(*)::bigint as rows from ledger_feed
+union all select 'user', count(*)::bigint from account_log
+union all select 'analytics', count(*)::bigint from app_analytics
+"""
+
+FEED_QUALITY_REPORT_SQL = """
+select 'ledger_feed' as feed, rule, rows::bigint as rows from (
+  select count(*) filter (where data is not null and not ok) as bad_json,
+         count(*) filter (where user_id is null) as null_user,
+         count(*) filter (where ts is null) as bad_time,
+         count(*) filter (where ok and json_type(j->'amount') <> 'NULL' and amount is null)
+           as bad_amount,
+         count(*) filter (where kind is null or kind not in ('credit', 'debit')) as other_type
+  from entries
+) unpivot (rows for rule in (bad_json, null_user, bad_time, bad_amount, other_type))
+union all
+select 'account_log', rule, rows::bigint from (
+  select count(*) filter (where data is not null and not ok) as bad_json,
+         count(*) filter (where user_id is null) as null_user,
+         count(*) filter (where ts is null) as bad_time
+  from accounts
+) unpivot (rows for rule in (bad_json, null_user, bad_time))
+union all
+select 'app_analytics', rule, rows::bigint from (
+  select count(*) filter (where user_id is null) as null_user,
+         count(*) filter (where ts is null) as bad_time
+  from events
+) unpivot (rows for rule in (null_user, bad_time))
+"""
