@@ -28,7 +28,9 @@ from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
 from tallyspark.plans import jobs, quality, staging
 from tallyspark.plans import profile as prof
-from tallyspark.session import run_folder
+from tallyspark.session import ensure_checkpoint_dir, run_folder
+from tallyspark.streaming import jobs as streams
+from tallyspark.streaming.sinks import read_keyed_table
 from tallyspark.operators.normalize import normalize_json
 from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
 from tallyspark.sources.feeds import (
@@ -374,3 +376,72 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feeds_quality_report(
         {feed: read_feed(spark, folder, feed) for feed in quality.FEEDS_CHECKED}
     )
+
+
+# --- streams -----------------------------------------------------------------
+#
+# Each runs its streaming job over the feed as it stands, in a new run folder,
+# until every row has been read, and returns the table the job maintains.
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    ensure_checkpoint_dir(spark)
+    root = run_folder(spark, job)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_stage_transactions")
+    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
+    streams.run_to_end(streams.stage_ledger_stream(stream, table, checkpoint))
+    return spark.read.parquet(table)
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_quarantine")
+    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
+    streams.run_to_end(streams.quarantine_stream(stream, table, checkpoint))
+    return spark.read.parquet(table)
+
+
+def stream_transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_transaction_features")
+    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
+    streams.run_to_end(streams.transaction_features_stream(stream, table, checkpoint))
+    return read_keyed_table(spark, table)
+
+
+def stream_monthly_gmv(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_monthly_gmv")
+    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
+    streams.run_to_end(streams.monthly_gmv_stream(stream, table, checkpoint))
+    return read_keyed_table(spark, table).select("user_id", "month", "gmv")
+
+
+def stream_user_activity(
+    spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF
+) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_user_activity")
+    stream = streams.read_feed_stream(spark, feed_path(folder, ACCOUNTS), ACCOUNTS)
+    streams.run_to_end(streams.user_activity_stream(stream, table, checkpoint, as_of))
+    return read_keyed_table(spark, table).select("user_id", *acc.USER_FEATURES)
+
+
+def stream_device_profile(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_device_profile")
+    stream = streams.read_feed_stream(spark, feed_path(folder, ANALYTICS), ANALYTICS)
+    streams.run_to_end(streams.device_profile_stream(stream, table, checkpoint))
+    return read_keyed_table(spark, table).select("user_id", *dev.DEVICE_FIELDS)
+
+
+def stream_user_profile(
+    spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF
+) -> DataFrame:
+    table, checkpoint = _stream_run(spark, "stream_user_profile")
+    union = streams.profile_union(
+        streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER),
+        streams.read_feed_stream(spark, feed_path(folder, ACCOUNTS), ACCOUNTS),
+        streams.read_feed_stream(spark, feed_path(folder, ANALYTICS), ANALYTICS),
+    )
+    streams.run_to_end(streams.user_profile_stream(union, table, checkpoint, as_of))
+    return read_keyed_table(spark, table).select(*prof.PROFILE_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.timetext import (
@@ -38,29 +38,40 @@ USER_FEATURES = (
 AsOf = datetime | str | None
 
 
-def account_aggregates() -> list:
-    """Aggregate expressions behind :func:`account_summary`."""
+def account_aggregates(rows: Column | None = None) -> list[Column]:
+    """Aggregate expressions behind :func:`account_summary`.
+
+    ``rows``, when given, limits the aggregates to the rows where it holds.
+    """
+
+    def only(name: str) -> Column:
+        return F.col(name) if rows is None else F.when(rows, F.col(name))
+
     return [
-        F.avg(STARS).alias("rating"),
-        F.max(ACTIVITY).alias("_last_activity_seconds"),
-        F.min(SIGNUP).alias("earliest_signup"),
+        F.avg(only(STARS)).alias("rating"),
+        F.max(only(ACTIVITY)).alias("_last_activity_seconds"),
+        F.min(only(SIGNUP)).alias("earliest_signup"),
     ]
 
 
 def finish_accounts(aggregated: DataFrame, as_of: AsOf) -> DataFrame:
     """Turn aggregated seconds into the user features, in their order."""
+    return aggregated.select(USER, *account_columns(as_of))
+
+
+def account_columns(as_of: AsOf) -> list[Column]:
+    """The five user features, in their order, from the aggregate columns."""
     today = date_literal(as_of)
     last = F.col("_last_activity_seconds")
-    return aggregated.select(
-        USER,
-        "rating",
+    return [
+        F.col("rating"),
         epoch_seconds_to_timestamp(last).alias("user_last_activity"),
         days_between(epoch_seconds_to_utc_date(last), today).alias("days_since_last_activity"),
         days_between(epoch_seconds_to_utc_date("earliest_signup"), today).alias(
             "days_since_signup"
         ),
         timestamp_literal(as_of).alias("created_at"),
-    )
+    ]
 
 
 def account_summary(accounts: DataFrame, as_of: AsOf = None) -> DataFrame:

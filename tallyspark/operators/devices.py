@@ -32,9 +32,20 @@ def device_attributes() -> Column:
     return F.struct(*[F.col(src).alias(name) for name, src in DEVICE_FIELDS.items()])
 
 
+def first_device(rows: Column | None = None) -> Column:
+    """Aggregate: the device attributes of the first event (of ``rows``)."""
+    order = first_event_order()
+    if rows is not None:
+        order = F.when(rows, order)
+    return F.min_by(device_attributes(), order).alias("first")
+
+
+def device_columns() -> list[Column]:
+    """The four attribute columns of an aggregated ``first`` struct."""
+    return [F.col("first").getField(n).alias(n) for n in DEVICE_FIELDS]
+
+
 def device_profile(events: DataFrame) -> DataFrame:
     """Attributes of each user's first event; NULL user is one group."""
-    first = events.groupBy("user_id").agg(
-        F.min_by(device_attributes(), first_event_order()).alias("first")
-    )
-    return first.select("user_id", *[F.col("first").getField(n).alias(n) for n in DEVICE_FIELDS])
+    first = events.groupBy("user_id").agg(first_device())
+    return first.select("user_id", *device_columns())

@@ -71,10 +71,12 @@ def _bucket_match(month: Column, bucket: int | None) -> Column:
     return month.isNull() if bucket is None else month == F.lit(bucket)
 
 
-def _bucket_aggregates(month: Column) -> list[Column]:
+def _bucket_aggregates(month: Column, rows: Column | None = None) -> list[Column]:
     aggs = []
     for i, bucket in enumerate(MONTH_BUCKETS):
         hit = _bucket_match(month, bucket)
+        if rows is not None:
+            hit = rows & hit
         aggs += [
             F.count_if(hit).alias(f"_rows_{i}"),
             F.sum(F.when(hit, F.col(AMOUNT))).alias(f"_gmv_{i}"),
@@ -94,29 +96,39 @@ def _bucket_medians() -> list[Column]:
     ]
 
 
-def transaction_aggregates() -> list[Column]:
-    """The aggregate expressions behind :func:`transaction_summary`."""
+def transaction_aggregates(rows: Column | None = None) -> list[Column]:
+    """The aggregate expressions behind :func:`transaction_summary`.
+
+    ``rows``, when given, limits every aggregate to the rows where it holds,
+    so these can share one ``groupBy`` with other feeds' aggregates.
+    """
     month = month_of_year(F.col(TIME))
+    keep = rows if rows is not None else F.lit(True)
+    credit, debit = keep & is_kind(CREDIT), keep & is_kind(DEBIT)
+    return [
+        F.sum(F.when(credit, F.col(AMOUNT))).alias("amount_of_credits"),
+        F.sum(F.when(debit, F.col(AMOUNT))).alias("amount_of_debits"),
+        F.count_if(credit).alias("no_of_credits"),
+        F.count_if(debit).alias("no_of_debits"),
+        F.sum(F.when(keep, F.col(AMOUNT))).alias("amount_of_total_transactions"),
+        F.count_if(keep).alias("no_of_transactions"),
+        F.count(F.when(keep, F.col(TIME))).alias("calculated_fields_months_transacting"),
+        *_bucket_aggregates(month, rows),
+    ]
+
+
+def summary_columns() -> list[Column]:
+    """The nine features, in their order, from the aggregate columns."""
     return [
-        F.sum(F.when(is_kind(CREDIT), F.col(AMOUNT))).alias("amount_of_credits"),
-        F.sum(F.when(is_kind(DEBIT), F.col(AMOUNT))).alias("amount_of_debits"),
-        F.count_if(is_kind(CREDIT)).alias("no_of_credits"),
-        F.count_if(is_kind(DEBIT)).alias("no_of_debits"),
-        F.sum(AMOUNT).alias("amount_of_total_transactions"),
-        F.count(F.lit(1)).alias("no_of_transactions"),
-        F.count(TIME).alias("calculated_fields_months_transacting"),
-        *_bucket_aggregates(month),
+        *[F.col(c) for c in TRANSACTION_FEATURES[:6]],
+        *_bucket_medians(),
+        F.col("calculated_fields_months_transacting"),
     ]
 
 
 def finish_summary(aggregated: DataFrame, user: str = "user_id") -> DataFrame:
     """Turn the aggregate columns into the nine features, in their order."""
-    return aggregated.select(
-        user,
-        *TRANSACTION_FEATURES[:6],
-        *_bucket_medians(),
-        "calculated_fields_months_transacting",
-    )
+    return aggregated.select(user, *summary_columns())
 
 
 def transaction_summary(entries: DataFrame) -> DataFrame:
@@ -129,12 +141,14 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
     return finish_summary(grouped)
 
 
+def has_credit_and_debit() -> Column:
+    """A known user with at least one credit and one debit."""
+    return F.col("user_id").isNotNull() & (F.col("no_of_credits") > 0) & (F.col("no_of_debits") > 0)
+
+
 def transaction_features(entries: DataFrame) -> DataFrame:
     """Features of non-NULL users with at least one credit and one debit."""
-    summary = transaction_summary(entries)
-    return summary.where(
-        F.col("user_id").isNotNull() & (F.col("no_of_credits") > 0) & (F.col("no_of_debits") > 0)
-    )
+    return transaction_summary(entries).where(has_credit_and_debit())
 
 
 def _kind_total(entries: DataFrame, kind: str, name: str) -> DataFrame:

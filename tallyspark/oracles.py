@@ -60,6 +60,13 @@ _BODIES = {
     "extract_job": ss.EXTRACT_JOB_SQL,
     "transform_job": ps.USER_PROFILE_SQL,
     "feed_quality_report": ss.FEED_QUALITY_REPORT_SQL,
+    "stream_stage_transactions": ss.STAGE_TRANSACTIONS_SQL,
+    "stream_quarantine": ss.STREAM_QUARANTINE_SQL,
+    "stream_transaction_features": fs.TRANSACTION_FEATURES_SQL,
+    "stream_monthly_gmv": fs.MONTHLY_GMV_SQL,
+    "stream_user_activity": fs.USER_FEATURES_SQL + " where r.user_id is not null",
+    "stream_device_profile": fs.DEVICE_PROFILE_SQL,
+    "stream_user_profile": ps.USER_PROFILE_SQL,
 }
 
 

@@ -202,3 +202,7 @@ select 'app_analytics', rule, rows::bigint from (
   from events
 ) unpivot (rows for rule in (null_user, bad_time))
 """
+
+STREAM_QUARANTINE_SQL = """
+select doc_id, raw_timestamp, data as bad_data from entries where data is not null and not ok
+"""
