@@ -91,35 +91,22 @@ def plain_number_text(text: Column | str) -> Column:
     ``1e-05`` outside that range. Any other text is returned unchanged.
     """
     text = _as_column(text)
-    java_sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(text, java_sci, 1)
-    lead = F.regexp_extract(text, java_sci, 2)
-    frac = F.regexp_extract(text, java_sci, 3)
-    exp = F.regexp_extract(text, java_sci, 4).cast("int")
-    digits = F.concat(lead, F.regexp_replace(frac, "0+$", ""))
-    n = F.length(digits)
-    # Plain notation: the decimal point goes exp+1 digits into the digits.
-    point = exp + 1
-    whole = point >= n
-    int_part = F.when(whole, F.concat(digits, F.repeat(F.lit("0"), point - n))).otherwise(
-        F.substring(digits, 1, point)
-    )
-    frac_part = F.when(whole, F.lit("0")).otherwise(F.substring(digits, point + 1, 400))
-    big = F.concat(sign, int_part, F.lit("."), frac_part)
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mantissa = F.when(F.length(digits) == 1, digits).otherwise(
-        F.concat(lead, F.lit("."), F.substring(digits, 2, 400))
+    java_sci = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
+    exp = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+
+    def plain(scale: int) -> Column:
+        digits = text.try_cast(T.DecimalType(38, scale)).cast("string")
+        return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
+
+    mantissa = F.regexp_replace(
+        F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9]\.[0-9]+)E", 1), "0+$", ""), r"\.$", ""
     )
-    sci = F.concat(
-        sign,
-        mantissa,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+    sci = F.format_string(
+        "%se%s%02d", mantissa, F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(exp)
     )
     rewritten = (
-        F.when((exp >= 0) & (exp < 16), big)
-        .when((exp < 0) & (exp >= -4), small)
+        F.when((exp >= 0) & (exp < 16), plain(10))
+        .when((exp < 0) & (exp >= -4), plain(24))
         .otherwise(sci)
     )
     return F.when(text.rlike(java_sci), rewritten).otherwise(text)

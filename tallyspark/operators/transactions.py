@@ -67,16 +67,23 @@ def lower_median(values: Column) -> Column:
     return F.when(k > 0, F.element_at(kept, ((k + 1) / 2).cast("int")))
 
 
-def _bucket_match(month: Column, bucket: int | None) -> Column:
-    return month.isNull() if bucket is None else month == F.lit(bucket)
+# Per-row helper columns the aggregates read: the entry's month bucket
+# (1-12, 13 for no time, NULL for rows of other feeds) and its amount.
+BUCKET = "_month_bucket"
 
 
-def _bucket_aggregates(month: Column, rows: Column | None = None) -> list[Column]:
+def with_bucket(entries: DataFrame, rows: Column | None = None) -> DataFrame:
+    """Add the month-of-year bucket each entry counts in, computed once per row."""
+    bucket = F.coalesce(month_of_year(F.col(TIME)), F.lit(len(MONTH_BUCKETS)))
+    if rows is not None:
+        bucket = F.when(rows, bucket)
+    return entries.withColumn(BUCKET, bucket)
+
+
+def _bucket_aggregates() -> list[Column]:
     aggs = []
-    for i, bucket in enumerate(MONTH_BUCKETS):
-        hit = _bucket_match(month, bucket)
-        if rows is not None:
-            hit = rows & hit
+    for i in range(len(MONTH_BUCKETS)):
+        hit = F.col(BUCKET) == F.lit(i + 1)
         aggs += [
             F.count_if(hit).alias(f"_rows_{i}"),
             F.sum(F.when(hit, F.col(AMOUNT))).alias(f"_gmv_{i}"),
@@ -99,10 +106,11 @@ def _bucket_medians() -> list[Column]:
 def transaction_aggregates(rows: Column | None = None) -> list[Column]:
     """The aggregate expressions behind :func:`transaction_summary`.
 
-    ``rows``, when given, limits every aggregate to the rows where it holds,
-    so these can share one ``groupBy`` with other feeds' aggregates.
+    They read the column :func:`with_bucket` adds. ``rows``, when given,
+    limits every aggregate to the rows where it holds, so these can share one
+    ``groupBy`` with other feeds' aggregates (pass the same ``rows`` to
+    :func:`with_bucket`).
     """
-    month = month_of_year(F.col(TIME))
     keep = rows if rows is not None else F.lit(True)
     credit, debit = keep & is_kind(CREDIT), keep & is_kind(DEBIT)
     return [
@@ -113,7 +121,7 @@ def transaction_aggregates(rows: Column | None = None) -> list[Column]:
         F.sum(F.when(keep, F.col(AMOUNT))).alias("amount_of_total_transactions"),
         F.count_if(keep).alias("no_of_transactions"),
         F.count(F.when(keep, F.col(TIME))).alias("calculated_fields_months_transacting"),
-        *_bucket_aggregates(month, rows),
+        *_bucket_aggregates(),
     ]
 
 
@@ -137,8 +145,8 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
     ``months_transacting`` counts entries that have a time, not distinct
     months; totals cover every type and add debits rather than net them.
     """
-    grouped = entries.groupBy(F.col(USER).alias("user_id")).agg(*transaction_aggregates())
-    return finish_summary(grouped)
+    grouped = with_bucket(entries).groupBy(F.col(USER).alias("user_id"))
+    return finish_summary(grouped.agg(*transaction_aggregates()))
 
 
 def has_credit_and_debit() -> Column:

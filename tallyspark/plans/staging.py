@@ -33,15 +33,19 @@ ENTRY_FIELDS = ("data_user_id", "data_amount", "data_transaction_type")
 
 
 def decode_ledger(
-    raw: DataFrame, leaves: Sequence[str] | None = None, bad_data: str | None = None
+    raw: DataFrame,
+    leaves: Sequence[str] | None = None,
+    bad_data: str | None = None,
+    amount_text: bool = True,
 ) -> DataFrame:
     """Ledger rows with ``data`` decoded to flat columns; amount stays text.
 
-    The amount text is a JSON number as printed by common JSON tools
-    (``2739``, ``1234.5``) or the content of a JSON string (``12.50``).
+    With ``amount_text`` the amount is a JSON number as printed by common
+    JSON tools (``2739``, ``1234.5``) or the content of a JSON string
+    (``12.50``); without it, the parser's own text of the number.
     """
     out = normalize_json(raw, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
-    if "data_amount" in out.columns:
+    if amount_text and "data_amount" in out.columns:
         out = out.withColumn("data_amount", plain_number_text("data_amount"))
     return out
 
@@ -54,7 +58,7 @@ def stage_ledger(
     ``leaves`` limits decoding to the named ``data_`` columns, which keeps the
     JSON reader from materialising fields a query does not use.
     """
-    out = decode_ledger(raw, leaves=leaves, bad_data=bad_data)
+    out = decode_ledger(raw, leaves=leaves, bad_data=bad_data, amount_text=False)
     out = out.withColumn("timestamp", parse_feed_time("timestamp"))
     if "data_amount" in out.columns:
         out = out.withColumn("data_amount", decimal_text_to_float("data_amount"))

@@ -109,7 +109,7 @@ def transaction_features_stream(
     The table holds users with a credit and a debit; since counts only grow,
     a user who qualifies keeps qualifying.
     """
-    entries = staging.ledger_entries(stream)
+    entries = tx.with_bucket(staging.ledger_entries(stream))
     aggregated = entries.groupBy(F.col(tx.USER).alias("user_id")).agg(*tx.transaction_aggregates())
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -215,6 +215,7 @@ def user_profile_stream(
 ) -> StreamingQuery:
     """Maintain the 19-column profile table, updating changed users in place."""
     as_of = to_utc_datetime(as_of)
+    union = tx.with_bucket(union, _feed_rows(LEDGER))
     aggregated = union.groupBy("user_id").agg(*profile_aggregates())
 
     def finish(batch: DataFrame) -> DataFrame:
