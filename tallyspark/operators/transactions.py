@@ -5,12 +5,12 @@ Input columns (as staged): ``data_user_id`` (the user), ``data_amount``
 exact text and a NULL user is one group, as ``GROUP BY`` treats it.
 
 Monthly features bucket entries by month of year (1-12, ignoring the year)
-with a thirteenth bucket for entries without a time. Because that bucket set
-is fixed, every feature of a user, the two monthly medians included, comes out
-of one ``groupBy(user).agg(...)``: each bucket is a trio of conditional
-aggregates and the medians are read off a sorted 13-element array. That is a
-single shuffle whose map-side partial aggregation collapses a heavy user's
-rows before they move, and the same expressions serve the streaming job.
+with a thirteenth bucket for entries without a time. Batch queries aggregate
+per user and bucket, then per user. Because the bucket set is fixed, the
+streaming job can instead keep every feature of a user in one aggregate
+(:func:`transaction_aggregates`): each bucket is a trio of conditional
+aggregates and the medians are read off a sorted 13-element array, since a
+stream cannot chain two aggregations.
 """
 
 from __future__ import annotations
@@ -144,9 +144,38 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
 
     ``months_transacting`` counts entries that have a time, not distinct
     months; totals cover every type and add debits rather than net them.
+
+    Two aggregates: per user and month bucket (the map side collapses a
+    heavy user to at most 13 rows per task), then per user, where sums add
+    up and the medians are exact discrete percentiles over at most 13
+    values. The second shuffle moves at most 13 small rows per user.
     """
-    grouped = with_bucket(entries).groupBy(F.col(USER).alias("user_id"))
-    return finish_summary(grouped.agg(*transaction_aggregates()))
+    credit, debit = is_kind(CREDIT), is_kind(DEBIT)
+    per_month = with_bucket(entries).groupBy(F.col(USER).alias("user_id"), BUCKET).agg(
+        F.sum(F.when(credit, F.col(AMOUNT))).alias("credits"),
+        F.sum(F.when(debit, F.col(AMOUNT))).alias("debits"),
+        F.count_if(credit).alias("n_credits"),
+        F.count_if(debit).alias("n_debits"),
+        F.sum(AMOUNT).alias("gmv"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(TIME).alias("n_timed"),
+        F.count(AMOUNT).alias("trans"),
+    )
+    return per_month.groupBy("user_id").agg(
+        F.sum("credits").alias("amount_of_credits"),
+        F.sum("debits").alias("amount_of_debits"),
+        F.sum("n_credits").alias("no_of_credits"),
+        F.sum("n_debits").alias("no_of_debits"),
+        F.sum("gmv").alias("amount_of_total_transactions"),
+        F.sum("n_rows").alias("no_of_transactions"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gmv)").alias(
+            "calculated_fields_median_gmv_per_month"
+        ),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trans)")
+        .cast("bigint")
+        .alias("calculated_fields_median_trans_per_month"),
+        F.sum("n_timed").alias("calculated_fields_months_transacting"),
+    )
 
 
 def has_credit_and_debit() -> Column:
