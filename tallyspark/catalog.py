@@ -445,3 +445,25 @@ def stream_user_profile(
     )
     streams.run_to_end(streams.user_profile_stream(union, table, checkpoint, as_of))
     return read_keyed_table(spark, table).select(*prof.PROFILE_COLUMNS)
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the three feeds that break a quality rule, with their raw cells.
+
+    ``row_key`` is the row's ``doc_id`` (or ``event_id``), ``broken_rules``
+    names the rules broken, and ``raw`` holds the row's cells as JSON text.
+    """
+    parts = []
+    for feed in quality.FEEDS_CHECKED:
+        raw = read_feed(spark, folder, feed)
+        key = "event_id" if feed == ANALYTICS else "doc_id"
+        flagged = quality.quarantine(feed, raw)
+        parts.append(
+            flagged.select(
+                F.lit(feed).alias("feed"),
+                F.col(key).cast("string").alias("row_key"),
+                "broken_rules",
+                F.to_json(F.struct(*raw.columns)).alias("raw"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
