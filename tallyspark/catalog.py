@@ -255,7 +255,16 @@ def json_decode_nested(spark: SparkSession, folder: str) -> DataFrame:
     """JSON text inside decoded ledger JSON decoded once more (depth two)."""
     decoded = staging.decode_ledger(_ledger(spark, folder), leaves=("data_meta",))
     nested = disc.decode_nested_text(decoded, max_depth=2, columns=("data_meta",))
-    return nested.select("doc_id", "data_meta_sync", "data_meta_retries")
+    # The sync text and retry count of the meta object; NULL when no cell
+    # holds one.
+    wanted = {"data_meta_sync": "string", "data_meta_retries": "bigint"}
+    return nested.select(
+        "doc_id",
+        *[
+            (F.col(name) if name in nested.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in wanted.items()
+        ],
+    )
 
 
 def flatten_nested(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from tallyspark.operators import feature_sql as fs
 from tallyspark.plans import profile_sql as ps
 from tallyspark.plans import staging_sql as ss
-from tallyspark.plans.feed_sql import FEED_CTES, LEDGER_ENTRIES_SQL
+from tallyspark.plans.feed_sql import FEED_CTES
 
 _BODIES = {
     "amount_of_credits": fs.AMOUNT_OF_CREDITS_SQL,
@@ -82,4 +82,4 @@ def _with_ctes(body: str) -> str:
     return FEED_CTES + body
 
 
-__all__ = ["oracle_queries", "LEDGER_ENTRIES_SQL"]
+__all__ = ["oracle_queries"]
