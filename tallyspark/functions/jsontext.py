@@ -66,14 +66,16 @@ def with_decoded(df: DataFrame, text: str, schema: T.StructType, name: str) -> D
     """Add column ``name`` holding the decoded object of column ``text``.
 
     The parse is its own projection, so the optimizer keeps one parse per
-    row however many fields are read from the result.
+    row however many fields are read from the result. The object comes out
+    of a one-element ``explode_outer`` (one output row per input row, NULLs
+    kept): a filter on a decoded field, such as the ``user_id IS NOT NULL``
+    a join infers, then stays above the parse instead of being pushed into
+    the scan as a second parse of every cell.
     """
     parsed = f"{name}__parsed"
-    return (
-        df.withColumn(parsed, parse_as_array(text, schema))
-        .withColumn(name, single_object(F.col(parsed)))
-        .drop(parsed)
-    )
+    with_parsed = df.withColumn(parsed, parse_as_array(text, schema))
+    one = F.explode_outer(F.array(single_object(F.col(parsed)))).alias(name)
+    return with_parsed.select(*[F.col(c) for c in df.columns], one)
 
 
 def is_malformed(text: Column | str, decoded: Column) -> Column:
