@@ -144,3 +144,25 @@ def test_nested_text_decodes_at_depth_two(spark):
     two = disc.decode_nested_text(df, max_depth=2)
     assert two.columns == ["data_meta_retries", "data_meta_sync"]
     assert [tuple(r) for r in two.collect()] == [(2, "offline"), (None, None), (None, None)]
+
+
+def test_number_text_is_plain_and_shortest(spark):
+    from tallyspark.functions.jsontext import plain_number_text
+
+    cases = {
+        "1.74621035E7": "17462103.5",
+        "-1.74621035E7": "-17462103.5",
+        "1.0E7": "10000000.0",
+        "9.999999999999999E15": "9999999999999999.0",
+        "1.0E16": "1e+16",
+        "1.2345E16": "1.2345e+16",
+        "1.0E-4": "0.0001",
+        "1.2E-4": "0.00012",
+        "1.5E-10": "1.5e-10",
+        "3711.04": "3711.04",
+        "2739": "2739",
+        "12.50": "12.50",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = [r[0] for r in df.select(plain_number_text("t")).collect()]
+    assert got == list(cases.values())
