@@ -12,12 +12,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import decontamination, exact_dedup, language_id, packing, simhash
+from tallyspark.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    license_scan,
+    packing,
+    secret_scan,
+    simhash,
+    url_filter,
+)
+from tallyspark.session import run_folder
 
 #: The tokenizer file that packing uses, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +80,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal strings in all documents, with a new ledger."""
+    found = secret_scan.secret_spans(table(spark, folder, "documents"), run_folder(spark, "secret-ledger"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = F.concat_ws(",", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    return found.select("doc_id", *map(count, ["assign", "access", "hex"]), F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL judged by a short list of blocked and allowed hosts and paths."""
+    rules = spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, URL_RULES))} AS rules(host, path, verdict)")
+    return url_filter.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return license_scan.license_notices(table(spark, folder, "documents"))
