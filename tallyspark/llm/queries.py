@@ -17,6 +17,7 @@ from tallyspark.llm import (
     exact_dedup,
     language_id,
     license_scan,
+    line_dedup,
     packing,
     secret_scan,
     simhash,
@@ -99,3 +100,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents."""
     return license_scan.license_notices(table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line, up to one word."""
+    return line_dedup.repeated_lines(table(spark, folder, "documents"))
