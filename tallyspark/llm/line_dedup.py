@@ -20,6 +20,8 @@ from tallyspark.llm.shared import written
 
 #: Shorter lines, in words, only count as repeated if they are equal.
 LEAST_WORDS = 8
+#: Places of lines that are sent to every executor, at most (some 150 bytes each).
+MOST_BROADCAST = 500_000
 LINE = ["a", "b"]
 
 
@@ -46,6 +48,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = first.select(*LINE, "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).filter("low != high").select("half")
     candidates = written(halves.join(shared, "half", "left_semi").select("first").distinct(), "line-candidates")
+    if candidates.count() <= MOST_BROADCAST:
+        # A short list goes to every executor, so that the texts of all lines need not move.
+        candidates = F.broadcast(candidates)
     texts = texts.select("place", "text").join(candidates, texts["place"] == candidates["first"], "left_semi")
     texts = written(texts.distinct(), "candidate-lines")
     near = written(_one_word_apart(texts), "near-lines")
@@ -65,7 +70,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     split = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line", "raw")
     )
-    lines = split.select(F.struct("doc_id", "line").alias("place"), normalised(F.col("raw")).alias("text")).filter("text != ''")
+    split = split.filter(F.col("raw").rlike(r"[^\x20\x09-\x0D]"))
+    lines = split.select(F.struct("doc_id", "line").alias("place"), normalised(F.col("raw")).alias("text"))
     return lines.select("place", "text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
 
 
