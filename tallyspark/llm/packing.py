@@ -76,13 +76,16 @@ class Packer:
         held = len(self.ids)
         starts = np.concatenate(([0], ends[:-1]))
         self.docs += zip(names, (starts + held).tolist(), (ends + held).tolist())
-        natural = np.union1d(sentence_ends, ends)
+        cost = np.zeros(len(ids) + 1, np.int64)  # what a cut after so many ids costs; 0: no cut there
+        cost[sentence_ends] = SENTENCE_CUT
+        cost[ends] = -1
+        natural = np.flatnonzero(cost)
         gaps = np.diff(natural, prepend=0)
         most = min(LONG_SENTENCE, self.size)
-        extra = [np.arange(end - gap + most, end, most) for end, gap in zip(natural[gaps > most], gaps[gaps > most])]
-        places = np.union1d(natural, np.concatenate(extra)) if extra else natural
-        penalties = np.where(np.isin(places, sentence_ends), SENTENCE_CUT, WORD_CUT)
-        penalties[np.searchsorted(places, ends)] = 0
+        for end, gap in zip(natural[gaps > most].tolist(), gaps[gaps > most].tolist()):
+            cost[end - gap + most : end : most] = WORD_CUT
+        places = np.flatnonzero(cost)
+        penalties = np.maximum(cost[places], 0)
         self.ids = np.concatenate((self.ids, ids))
         self.places = np.concatenate((self.places, places + held))
         self.penalties = np.concatenate((self.penalties, penalties))

@@ -7,6 +7,7 @@ distinct word is encoded once and its ids are reused wherever it stands.
 from __future__ import annotations
 
 import json
+import struct
 from functools import cache
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Words and word parts whose ids are remembered, each.
-REMEMBERED = 400_000
+#: Words and word parts whose ids are remembered, each; longer ones are not.
+REMEMBERED, LONGEST = 1_000_000, 40
 #: Characters that lower-casing and composition treat one by one.
 SIMPLE = regex.compile(r"[\x21-\x7E\xA1-\xFF]*")
 
@@ -50,7 +51,8 @@ class WordEncoder:
                 ids = b"".join(map(self._part, self.parts.findall(word.lower())))
             else:
                 ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            self.known[word] = ids
+            if len(word) <= LONGEST:
+                self.known[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
@@ -59,8 +61,9 @@ class WordEncoder:
             if len(self.known_parts) >= REMEMBERED:
                 self.known_parts = {}
             plain = part if part.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(part)[0][0]
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<u4").tobytes()
-            self.known_parts[part] = ids
+            ids = struct.pack(f"<{len(tokens := self.tokenizer.model.tokenize(plain))}I", *[t.id for t in tokens])
+            if len(part) <= LONGEST:
+                self.known_parts[part] = ids
         return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
