@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.jsontext import with_decoded
 from tallyspark.functions.timetext import (
     epoch_seconds_to_timestamp,
     epoch_seconds_to_utc_date,
@@ -28,10 +29,10 @@ from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
 from tallyspark.plans import jobs, quality, staging
 from tallyspark.plans import profile as prof
-from tallyspark.session import ensure_checkpoint_dir, run_folder
+from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
 from tallyspark.streaming import jobs as streams
 from tallyspark.streaming.sinks import read_keyed_table
-from tallyspark.operators.normalize import normalize_json
+from tallyspark.operators.normalize import malformed_rows, normalize_json
 from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
 from tallyspark.sources.feeds import (
     ACCOUNT_DATA_SCHEMA,
@@ -39,10 +40,11 @@ from tallyspark.sources.feeds import (
     ANALYTICS,
     LEDGER,
     LEDGER_DATA_SCHEMA,
+    META_SCHEMA,
     feed_path,
     read_feed,
 )
-from tallyspark.sources.files import read_parquet
+from tallyspark.sources.files import read_parquet, replace_parquet
 
 EXTRACT_AS_OF = "2022-06-01 00:00:00"
 
@@ -70,19 +72,30 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging -----------------------------------------------------------------
 
 
+def _staged(spark: SparkSession, job: str, table: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Replace the job's staged table, and that of the raw rows with malformed cells; read the first."""
+    out = job_folder(spark, job)
+    replace_parquet(table, f"{out}/staged")
+    if raw is not None:
+        replace_parquet(malformed_rows(raw, "data"), f"{out}/malformed")
+    return read_parquet(spark, f"{out}/staged")
+
+
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger as a flat, typed table, one row per feed row."""
-    return staging.stage_ledger(_ledger(spark, folder))
+    raw = _ledger(spark, folder)
+    return _staged(spark, "stage-transactions", staging.stage_ledger(raw), raw)
 
 
 def stage_users(spark: SparkSession, folder: str) -> DataFrame:
     """The account log as a flat, typed table, one row per snapshot."""
-    return staging.stage_accounts(_accounts_raw(spark, folder))
+    raw = _accounts_raw(spark, folder)
+    return _staged(spark, "stage-users", staging.stage_accounts(raw), raw)
 
 
 def stage_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The analytics feed, unchanged."""
-    return staging.stage_analytics(_events(spark, folder))
+    return _staged(spark, "stage-analytics", staging.stage_analytics(_events(spark, folder)))
 
 
 # --- transaction features ----------------------------------------------------
@@ -254,16 +267,9 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
 def json_decode_nested(spark: SparkSession, folder: str) -> DataFrame:
     """JSON text inside decoded ledger JSON decoded once more (depth two)."""
     decoded = staging.decode_ledger(_ledger(spark, folder), leaves=("data_meta",))
-    nested = disc.decode_nested_text(decoded, max_depth=2, columns=("data_meta",))
-    # The sync text and retry count of the meta object; NULL when no cell
-    # holds one.
-    wanted = {"data_meta_sync": "string", "data_meta_retries": "bigint"}
+    nested = with_decoded(decoded, "data_meta", META_SCHEMA, "meta")
     return nested.select(
-        "doc_id",
-        *[
-            (F.col(name) if name in nested.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in wanted.items()
-        ],
+        "doc_id", F.col("meta.sync").alias("data_meta_sync"), F.col("meta.retries").alias("data_meta_retries")
     )
 
 
@@ -363,8 +369,8 @@ def json_scalar_typing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the three feeds into a new run folder; report rows written per table."""
-    result = jobs.extract(spark, folder, run_folder(spark, "extract"))
+    """Stage the three feeds, replacing the last run's tables; report rows written per table."""
+    result = jobs.extract(spark, folder, job_folder(spark, "extract"))
     return jobs.extract_report(spark, result)
 
 
@@ -374,7 +380,7 @@ def transform_job(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS
     The written table carries the dotted ``calculated_fields.`` names; the
     returned rows use underscores like the other profile queries.
     """
-    out = run_folder(spark, "transform")
+    out = job_folder(spark, "transform")
     extracted = jobs.extract(spark, folder, out)
     path = jobs.transform(spark, extracted.folder, out, as_of)
     return prof.without_dotted_names(read_parquet(spark, path))

@@ -26,9 +26,12 @@ STRICT_JSON_OPTIONS = {
 
 # A JSON integer literal, a JSON number, and the two JSON booleans, matched
 # against the whole cell.
-JSON_INTEGER_PATTERN = r"^-?(0|[1-9][0-9]*)$"
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-JSON_BOOLEAN_PATTERN = r"^(true|false)$"
+JSON_INTEGER_PATTERN = r"^-?(0|[1-9][0-9]*)\z"
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+JSON_BOOLEAN_PATTERN = r"^(true|false)\z"
+
+# Follows each cell in its wrapping array, to show that the parser got there.
+END_KEY = "__end"
 
 
 def _as_column(text: Column | str) -> Column:
@@ -36,19 +39,20 @@ def _as_column(text: Column | str) -> Column:
 
 
 def parse_as_array(text: Column | str, schema: T.StructType) -> Column:
-    """Parse a cell as the only element of a JSON array of ``schema`` objects.
+    """Parse a cell as the first of two elements of a JSON array, an end mark being the second.
 
-    Wrapping the cell in brackets makes the parser reject text after the
-    object (``{"a":1} junk``, ``{..}{..}``) as well as truncation and single
-    quotes: such cells give a NULL array, or one of more than one element.
+    The parser stops at the first closing bracket, so the mark is missing
+    after a cell such as ``{"a":1}] junk``. Other text after the object,
+    truncation and single quotes give a NULL array or one of another length.
     """
-    wrapped = F.concat(F.lit("["), _as_column(text), F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
+    wrapped = F.concat(F.lit("["), _as_column(text), F.lit(f',{{"{END_KEY}":true}}]'))
+    marked = T.StructType([*schema.fields, T.StructField(END_KEY, T.BooleanType())])
+    return F.from_json(wrapped, T.ArrayType(marked), STRICT_JSON_OPTIONS)
 
 
 def single_object(parsed: Column) -> Column:
-    """The object of a :func:`parse_as_array` result, NULL unless exactly one."""
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
+    """The object of a :func:`parse_as_array` result, NULL unless the end mark follows it."""
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END_KEY], F.get(parsed, F.lit(0)))
 
 
 def decode_object(text: Column | str, schema: T.StructType) -> Column:
@@ -118,9 +122,9 @@ def decimal_text_to_float(text: Column | str) -> Column:
     """32-bit float of a text holding only a signed decimal number, else NULL.
 
     The value is rounded once, from the decimal text to the nearest float, so
-    16777217 becomes 16777216. Exponent notation is accepted because that is
-    how JSON numbers of large magnitude are printed.
+    16777217 becomes 16777216. An exponent is accepted only as ``E``, the way
+    large JSON numbers come out of the JSON reader.
     """
     text = _as_column(text)
-    pattern = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    pattern = r"^[+-]?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
     return F.when(text.rlike(pattern), text.try_cast(T.FloatType()))

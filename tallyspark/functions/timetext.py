@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 # fraction, optional 'Z' or +HH:MM/-HH:MM offset.
 FEED_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 SECONDS_PER_DAY = 86400
 MICROS_PER_DAY = 86_400_000_000
@@ -41,14 +41,19 @@ def parse_feed_time(text: Column | str) -> Column:
     return F.when(text.rlike(FEED_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
+def _in_calendar(seconds: Column) -> Column:
+    """``seconds`` if they name a time in the years 1 to 9999, else NULL."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
+
+
 def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:
-    """The instant that many seconds after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_seconds(_as_column(seconds))
+    """The instant that many seconds after 1970-01-01 00:00:00 UTC, NULL outside years 1 to 9999."""
+    return F.timestamp_seconds(_in_calendar(_as_column(seconds)))
 
 
 def epoch_seconds_to_utc_date(seconds: Column | str) -> Column:
-    """UTC calendar date of epoch seconds (dates before 1970 included)."""
-    seconds = _as_column(seconds).cast("bigint")
+    """UTC calendar date of epoch seconds (dates before 1970 included), NULL outside years 1 to 9999."""
+    seconds = _in_calendar(_as_column(seconds)).cast("bigint")
     days = (seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.jsontext import decode_object, is_malformed, with_decoded
+from tallyspark.functions.jsontext import is_malformed, with_decoded
 
 DECODED = "__decoded"
 
@@ -178,9 +178,11 @@ def normalize_json(
     return with_decoded(df, column, schema, DECODED).select(*out)
 
 
-def malformed_rows(df: DataFrame, column: str, schema: T.StructType) -> DataFrame:
+def malformed_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows whose non-NULL JSON cell is not one strict JSON object, unchanged."""
-    return df.where(is_malformed(F.col(column), decode_object(F.col(column), schema)))
+    # No field is decoded: only the end of the cell matters.
+    decoded = with_decoded(df, column, T.StructType([]), DECODED)
+    return decoded.where(is_malformed(F.col(column), F.col(DECODED))).select(*df.columns)
 
 
 Step = Callable[[DataFrame], DataFrame]

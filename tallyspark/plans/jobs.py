@@ -69,7 +69,7 @@ def extract(spark: SparkSession, feeds_folder: str, out_folder: str) -> ExtractR
         path = staged_path(out_folder, staged)
         replace_parquet(_stage(feed, raw), path)
         if feed in DATA_SCHEMAS:
-            bad = malformed_rows(raw, "data", DATA_SCHEMAS[feed]).withColumnRenamed(
+            bad = malformed_rows(raw, "data").withColumnRenamed(
                 "data", "bad_data"
             )
             replace_parquet(bad, staged_path(out_folder, f"quarantine_{feed}"))

@@ -40,6 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
@@ -58,6 +60,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder whose tables ``job`` replaces each time it runs in this application."""
+    return f"{shared_root(spark)}/tallyspark/{job}/current"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tallyspark/{job}/{uuid.uuid4().hex}"

@@ -50,6 +50,9 @@ _POINT = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng"
 
 # Keys of a ledger entry. ``amount`` is read as text because the app writes it
 # either as a JSON number or as a number inside a JSON string.
+# The JSON text that a ledger entry's ``meta`` may hold.
+META_SCHEMA = T.StructType([T.StructField("sync", T.StringType()), T.StructField("retries", T.LongType())])
+
 LEDGER_DATA_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),

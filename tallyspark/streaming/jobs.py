@@ -80,7 +80,7 @@ def quarantine_stream(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append arriving entries whose JSON cell is malformed, raw, to a table."""
-    bad = malformed_rows(stream, "data", LEDGER_DATA_SCHEMA).select(
+    bad = malformed_rows(stream, "data").select(
         "doc_id", F.col("timestamp").alias("raw_timestamp"), F.col("data").alias("bad_data")
     )
     return _start(bad.writeStream.format("parquet").option("path", table), checkpoint, available_now)
