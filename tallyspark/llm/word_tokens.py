@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Words and word parts whose ids are remembered, each; longer ones are not.
-REMEMBERED, LONGEST = 1_000_000, 40
+#: Words and word parts whose ids are remembered (some 200 bytes each); longer ones are not.
+REMEMBERED, LONGEST = 600_000, 40
 #: Characters that lower-casing and composition treat one by one.
 SIMPLE = regex.compile(r"[\x21-\x7E\xA1-\xFF]*")
 
@@ -35,8 +35,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
         self.parts = regex.compile(split["pattern"]["Regex"])
+        # A word part is a word too, so one table holds both.
         self.known: dict[str, bytes] = {"": b""}
-        self.known_parts: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if token.endswith((".</w>", "!</w>", "?</w>"))]] = True
@@ -45,27 +45,28 @@ class WordEncoder:
         """The ids of one word as little-endian 32-bit numbers."""
         ids = self.known.get(word)
         if ids is None:
-            if len(self.known) >= REMEMBERED:
-                self.known = {"": b""}
             if SIMPLE.fullmatch(word) and "<|" not in word:
                 ids = b"".join(map(self._part, self.parts.findall(word.lower())))
             else:
                 ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(word) <= LONGEST:
-                self.known[word] = ids
+            self._remember(word, ids)
         return ids
 
     def _part(self, part: str) -> bytes:
-        ids = self.known_parts.get(part)
+        ids = self.known.get(part)
         if ids is None:
-            if len(self.known_parts) >= REMEMBERED:
-                self.known_parts = {}
             plain = part if part.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(part)[0][0]
-            ids = struct.pack(f"<{len(tokens := self.tokenizer.model.tokenize(plain))}I", *[t.id for t in tokens])
-            if len(part) <= LONGEST:
-                self.known_parts[part] = ids
+            tokens = self.tokenizer.model.tokenize(plain)
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            self._remember(part, ids)
         return ids
 
+    def _remember(self, word: str, ids: bytes) -> None:
+        if len(self.known) >= REMEMBERED:
+            self.known = {"": b""}
+        if len(word) <= LONGEST:
+            self.known[word] = ids
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, ``end_id`` after each text, and where each text ends."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
