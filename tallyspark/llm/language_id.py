@@ -20,7 +20,7 @@ from tallyspark.llm.shared import without
 
 #: N-grams in a profile, of a language or a document.
 PROFILE_SIZE = 400
-#: Documents per language that profiles are learnt from, at most about.
+#: Documents per language that profiles are learnt from, about.
 TRAINING_DOCS = 2_000
 UNKNOWN = "und"
 CHARS_AT_ONCE = 1_000_000
@@ -69,18 +69,19 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[int]]:
     """Each language's n-grams by rank, learnt from rows with a language and a text.
 
-    At most about ``TRAINING_DOCS`` documents a language are read, those whose
-    id has the smallest hash; a language with fewer gives all it has.
+    About ``TRAINING_DOCS`` documents a language are read, chosen by a hash of
+    their ids; a language with fewer gives all it has.
     """
     rows = labelled.select(
         F.xxhash64(F.col(id_col)).alias("pick"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
     ).filter("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy("pick")
-    picks = rows.select("lang", "pick").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= TRAINING_DOCS)
-    last = {r["lang"]: r["last"] for r in picks.groupBy("lang").agg(F.max("pick").alias("last")).collect()}
-    if not last:
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not sizes:
         return {}
-    limit: Column = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")]
+    # Hashes are even over all longs, so a share of the documents lies below the same share of that range.
+    last = {lang: int(min(TRAINING_DOCS / n, 1) * (2**64 - 2**12)) - 2**63 for lang, n in sizes.items()}
+    last |= {lang: 2**63 - 1 for lang, n in sizes.items() if n <= TRAINING_DOCS}
+    limit: Column = F.create_map(*[F.lit(x).cast("long") if isinstance(x, int) else F.lit(x) for pair in last.items() for x in pair])[F.col("lang")]
     counts = rows.filter(F.col("pick") <= limit).select("lang", "text").mapInArrow(_counted, "lang string, gram long, n long")
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
