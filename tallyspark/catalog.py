@@ -31,13 +31,13 @@ from tallyspark.plans import jobs, quality, staging
 from tallyspark.plans import profile as prof
 from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
 from tallyspark.streaming import jobs as streams
-from tallyspark.streaming.sinks import read_keyed_table
 from tallyspark.operators.normalize import malformed_rows, normalize_json
 from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
 from tallyspark.sources.feeds import (
     ACCOUNT_DATA_SCHEMA,
     ACCOUNTS,
     ANALYTICS,
+    FEEDS,
     LEDGER,
     LEDGER_DATA_SCHEMA,
     META_SCHEMA,
@@ -387,7 +387,8 @@ def transform_job(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows breaking each basic rule, per feed and rule."""
+    """Rows breaking each basic rule, per feed and rule; the rows themselves go to a quarantine table."""
+    replace_parquet(feed_quarantine(spark, folder), job_folder(spark, "feed-quality-report") + "/quarantine")
     return quality.feeds_quality_report(
         {feed: read_feed(spark, folder, feed) for feed in quality.FEEDS_CHECKED}
     )
@@ -399,67 +400,76 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # until every row has been read, and returns the table the job maintains.
 
 
-def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+def _stream_folder(spark: SparkSession, job: str) -> str:
     ensure_checkpoint_dir(spark)
-    root = run_folder(spark, job)
-    return f"{root}/table", f"{root}/checkpoint"
+    return run_folder(spark, job)
+
+
+def _feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    return streams.read_feed_stream(spark, feed_path(folder, feed), feed)
+
+
+def _kept_up_to_date(spark: SparkSession, job: str, features: streams.FeatureStream) -> DataFrame:
+    """The features' table once the stream has read everything there is."""
+    root = _stream_folder(spark, job)
+    streams.run_to_end(features.start(f"{root}/table", f"{root}/checkpoint"))
+    return features.table(f"{root}/table").read()
 
 
 def stream_stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_stage_transactions")
-    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
-    streams.run_to_end(streams.stage_ledger_stream(stream, table, checkpoint))
-    return spark.read.parquet(table)
+    """The staged ledger, appended to as entries arrive; malformed cells go to a table beside it."""
+    root = _stream_folder(spark, "stream-stage-transactions")
+    ledger = _feed_stream(spark, folder, LEDGER)
+    running = [
+        streams.stage_ledger_stream(ledger, f"{root}/staged", f"{root}/checkpoint-staged"),
+        streams.quarantine_stream(ledger, f"{root}/malformed", f"{root}/checkpoint-malformed"),
+    ]
+    for query in running:
+        streams.run_to_end(query)
+    return spark.read.parquet(f"{root}/staged")
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_quarantine")
-    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
-    streams.run_to_end(streams.quarantine_stream(stream, table, checkpoint))
-    return spark.read.parquet(table)
+    """Ledger entries with a malformed JSON cell, set aside as they arrive."""
+    root = _stream_folder(spark, "stream-quarantine")
+    ledger = _feed_stream(spark, folder, LEDGER)
+    streams.run_to_end(streams.quarantine_stream(ledger, f"{root}/malformed", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/malformed")
 
 
 def stream_transaction_features(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_transaction_features")
-    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
-    streams.run_to_end(streams.transaction_features_stream(stream, table, checkpoint))
-    return read_keyed_table(spark, table)
+    features = streams.transaction_features_stream(_feed_stream(spark, folder, LEDGER))
+    return _kept_up_to_date(spark, "stream-transaction-features", features)
 
 
 def stream_monthly_gmv(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_monthly_gmv")
-    stream = streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER)
-    streams.run_to_end(streams.monthly_gmv_stream(stream, table, checkpoint))
-    return read_keyed_table(spark, table).select("user_id", "month", "gmv")
+    features = streams.monthly_gmv_stream(_feed_stream(spark, folder, LEDGER))
+    return _kept_up_to_date(spark, "stream-monthly-gmv", features)
 
 
 def stream_user_activity(
     spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF
 ) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_user_activity")
-    stream = streams.read_feed_stream(spark, feed_path(folder, ACCOUNTS), ACCOUNTS)
-    streams.run_to_end(streams.user_activity_stream(stream, table, checkpoint, as_of))
-    return read_keyed_table(spark, table).select("user_id", *acc.USER_FEATURES)
+    features = streams.user_activity_stream(_feed_stream(spark, folder, ACCOUNTS), as_of)
+    return _kept_up_to_date(spark, "stream-user-activity", features)
 
 
 def stream_device_profile(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_device_profile")
-    stream = streams.read_feed_stream(spark, feed_path(folder, ANALYTICS), ANALYTICS)
-    streams.run_to_end(streams.device_profile_stream(stream, table, checkpoint))
-    return read_keyed_table(spark, table).select("user_id", *dev.DEVICE_FIELDS)
+    features = streams.device_profile_stream(_feed_stream(spark, folder, ANALYTICS))
+    return _kept_up_to_date(spark, "stream-device-profile", features)
 
 
 def stream_user_profile(
     spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF
 ) -> DataFrame:
-    table, checkpoint = _stream_run(spark, "stream_user_profile")
-    union = streams.profile_union(
-        streams.read_feed_stream(spark, feed_path(folder, LEDGER), LEDGER),
-        streams.read_feed_stream(spark, feed_path(folder, ACCOUNTS), ACCOUNTS),
-        streams.read_feed_stream(spark, feed_path(folder, ANALYTICS), ANALYTICS),
-    )
-    streams.run_to_end(streams.user_profile_stream(union, table, checkpoint, as_of))
-    return read_keyed_table(spark, table).select(*prof.PROFILE_COLUMNS)
+    union = streams.profile_union(*[_feed_stream(spark, folder, feed) for feed in FEEDS])
+    return _kept_up_to_date(spark, "stream-user-profile", streams.user_profile_stream(union, as_of))
+
+
+def stream_feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report, kept up to date as rows arrive in the three feeds."""
+    report = streams.quality_stream({feed: _feed_stream(spark, folder, feed) for feed in FEEDS})
+    return quality.with_unbroken_rules(_kept_up_to_date(spark, "stream-feed-quality-report", report), FEEDS)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:

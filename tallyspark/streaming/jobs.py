@@ -9,8 +9,7 @@ reaches the state store, which absorbs heavy users.
 * Staging and quarantine append to Parquet through the file sink, whose
   commit log makes output exactly-once across restarts.
 * Feature jobs are built-in streaming aggregations in ``update`` mode whose
-  changed keys are merged into a keyed Parquet table
-  (:func:`tallyspark.streaming.sinks.merge_into_parquet`).
+  changed keys go to a :class:`tallyspark.streaming.sinks.KeyedTable`.
 * The profile job reads the three feeds as one union stream, so a single
   aggregation per user keeps every feature and a single writer merges the
   users whose profile changed.
@@ -22,6 +21,8 @@ folder resumes where the last committed batch ended.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tallyspark.operators import accounts as acc
 from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
 from tallyspark.operators.normalize import malformed_rows
-from tallyspark.plans import staging
+from tallyspark.plans import quality, staging
 from tallyspark.plans.profile import PROFILE_COLUMNS
 from tallyspark.sources.feeds import (
     ACCOUNTS,
@@ -41,7 +42,7 @@ from tallyspark.sources.feeds import (
     LEDGER_DATA_SCHEMA,
     RAW_SCHEMAS,
 )
-from tallyspark.streaming.sinks import merge_into_parquet
+from tallyspark.streaming.sinks import KeyedTable
 
 
 def read_feed_stream(
@@ -86,24 +87,34 @@ def quarantine_stream(
     return _start(bad.writeStream.format("parquet").option("path", table), checkpoint, available_now)
 
 
-def _merge_each_batch(
-    aggregated: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
-    table: str,
-    keys: list[str],
-    checkpoint: str,
-    available_now: bool,
-) -> StreamingQuery:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_parquet(finish(batch), table, keys)
+@dataclass(frozen=True)
+class FeatureStream:
+    """A streaming aggregation and the keyed table that it keeps up to date.
 
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
+    ``finish`` turns the aggregates of changed keys into rows of the table.
+    """
 
+    aggregated: DataFrame
+    finish: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...] = ("user_id",)
 
-def transaction_features_stream(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+    def table(self, path: str) -> KeyedTable:
+        """The table at ``path``, for writing and reading."""
+        return KeyedTable(self.aggregated.sparkSession, path, self.finish(self.aggregated).schema, self.keys)
+
+    def start(self, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Start, or resume, writing each batch's changed keys to the table at ``path``."""
+        table = self.table(path)
+        table.create()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            table.write_batch(self.finish(batch), batch_id)
+
+        writer = self.aggregated.writeStream.outputMode("update").foreachBatch(write)
+        return _start(writer, checkpoint, available_now)
+
+
+def transaction_features_stream(stream: DataFrame) -> FeatureStream:
     """Keep the nine transaction features per user up to date.
 
     The table holds users with a credit and a debit; since counts only grow,
@@ -115,25 +126,19 @@ def transaction_features_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return tx.finish_summary(batch).where(tx.has_credit_and_debit())
 
-    return _merge_each_batch(aggregated, finish, table, ["user_id"], checkpoint, available_now)
+    return FeatureStream(aggregated, finish)
 
 
-def monthly_gmv_stream(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def monthly_gmv_stream(stream: DataFrame) -> FeatureStream:
     """Keep per-user, per-month-of-year amount sums up to date."""
     entries = staging.ledger_entries(stream)
     aggregated = entries.groupBy(
         F.col(tx.USER).alias("user_id"), month_of_year(F.col(tx.TIME)).alias("month")
     ).agg(F.sum(tx.AMOUNT).alias("gmv"))
-    return _merge_each_batch(
-        aggregated, lambda b: b, table, ["user_id", "month"], checkpoint, available_now
-    )
+    return FeatureStream(aggregated, lambda changed: changed, ("user_id", "month"))
 
 
-def user_activity_stream(
-    stream: DataFrame, table: str, checkpoint: str, as_of=None, available_now: bool = True
-) -> StreamingQuery:
+def user_activity_stream(stream: DataFrame, as_of=None) -> FeatureStream:
     """Keep the account features of every known user up to date."""
     as_of = to_utc_datetime(as_of)
     accounts = staging.account_fields(stream)
@@ -142,19 +147,17 @@ def user_activity_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return acc.finish_accounts(batch, as_of).where(F.col(acc.USER).isNotNull())
 
-    return _merge_each_batch(aggregated, finish, table, ["user_id"], checkpoint, available_now)
+    return FeatureStream(aggregated, finish)
 
 
-def device_profile_stream(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def device_profile_stream(stream: DataFrame) -> FeatureStream:
     """Keep each user's first-event device attributes; earlier late events win."""
     aggregated = stream.groupBy("user_id").agg(dev.first_device())
 
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("user_id", *dev.device_columns())
 
-    return _merge_each_batch(aggregated, finish, table, ["user_id"], checkpoint, available_now)
+    return FeatureStream(aggregated, finish)
 
 
 def _feed_rows(feed: str) -> Column:
@@ -210,9 +213,7 @@ def finish_profile(aggregated: DataFrame, as_of=None) -> DataFrame:
     return qualified.select(*columns).select(*PROFILE_COLUMNS)
 
 
-def user_profile_stream(
-    union: DataFrame, table: str, checkpoint: str, as_of=None, available_now: bool = True
-) -> StreamingQuery:
+def user_profile_stream(union: DataFrame, as_of=None) -> FeatureStream:
     """Maintain the 19-column profile table, updating changed users in place."""
     as_of = to_utc_datetime(as_of)
     union = tx.with_bucket(union, _feed_rows(LEDGER))
@@ -221,7 +222,14 @@ def user_profile_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return finish_profile(batch, as_of)
 
-    return _merge_each_batch(aggregated, finish, table, ["user_id"], checkpoint, available_now)
+    return FeatureStream(aggregated, finish)
+
+
+def quality_stream(feeds: dict[str, DataFrame]) -> FeatureStream:
+    """Keep the number of rows that break each quality rule up to date, per feed."""
+    flags = reduce(DataFrame.unionByName, [quality.broken_rules(feed, raw) for feed, raw in feeds.items()])
+    counts = flags.groupBy("feed").agg(*quality.rule_counts())
+    return FeatureStream(counts, quality.report_rows, ("feed", "rule"))
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,75 +1,94 @@
-"""A keyed Parquet table that micro-batches merge into.
+"""A keyed Parquet table that micro-batches write to.
 
 Streaming aggregations in ``update`` mode emit, per micro-batch, the full
-current values of the keys that changed. :func:`merge_into_parquet` writes
-those rows into a Parquet table so that it holds one row per key: the table
-is hash-bucketed on the key, and a batch rewrites only the buckets it touches
-(dynamic partition overwrite), so the cost of a batch follows the size of the
-batch and of the touched buckets, not of the whole table.
-
-Replaying a batch after a restart writes the same full values again, so the
-merge is idempotent and a restarted stream ends with the same table.
+current values of the keys that changed. The table keeps them in three places:
+
+* ``changes/batch=<n>``: the rows of micro-batch n. Replaying a batch after a
+  restart replaces its own folder, so nothing is lost or counted twice, and
+  the cost of a batch follows the keys it changes.
+* ``snapshots/<n>``: one row per key as of batch n, written every few batches.
+* ``ready``: the numbers of the snapshots that are complete. A number is
+  added only after its snapshot is written, so readers never see half of one.
+
+The table's rows are those of the last complete snapshot and of the changes
+after it, the latest row of each key winning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from tallyspark.session import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
+from pyspark.sql import types as T
 
+BATCH = "batch"
+BEFORE_FIRST_BATCH = -1
+SNAPSHOT_EVERY = 50
 
-def key_bucket(keys: Sequence[str], buckets: int):
-    """Bucket of a key: a hash of the key columns (NULLs hash too)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+class KeyedTable:
+    """The keyed table at ``path``, holding one row of ``schema`` per value of ``keys``.
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def merge_into_parquet(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 32) -> None:
-    """Upsert ``updates`` (one row per key) into the keyed table at ``path``.
-
-    Keys compare NULL-safely, so a NULL key is a key like any other. Size
-    ``buckets`` so one bucket of the table is a comfortable task.
+    Keys compare NULL-safely, so a NULL key is a key like any other. A
+    snapshot is written every ``snapshot_every`` batches; it costs a pass over
+    the whole table, so raise the number for large tables and small batches.
     """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    # One evaluation of the batch feeds every use of it below.
-    incoming = updates.withColumn(BUCKET, key_bucket(keys, buckets)).checkpoint(eager=True)
-    if _table_exists(spark, path):
-        current = spark.read.parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        kept = current.join(touched, BUCKET, "left_semi")
-        same_key = reduce(
-            lambda a, b: a & b, [kept[k].eqNullSafe(incoming[k]) for k in keys]
-        )
-        kept = kept.join(incoming.select(*keys), same_key, "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    # The merged rows are read from the table they replace: a reliable
-    # checkpoint cuts that lineage before the buckets are overwritten.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], snapshot_every: int | None = None):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keys, self.snapshot_every = list(keys), snapshot_every or SNAPSHOT_EVERY
+        # Folders written by this object, with the first snapshot that makes each needless.
+        self.written: list[tuple[int, str]] = []
+
+    def create(self) -> None:
+        """Make the table readable before its first batch; an existing table keeps its rows."""
+        empty = self.spark.createDataFrame([], self.schema)
+        empty.write.mode("overwrite").parquet(self._changes(BEFORE_FIRST_BATCH))
+        empty.write.mode("overwrite").parquet(self._snapshot(BEFORE_FIRST_BATCH))
+        self._mark_ready(BEFORE_FIRST_BATCH)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Take the rows of one micro-batch, at most one per key."""
+        self._write(rows, self._changes(batch), batch)
+        last = self._last_snapshot()
+        if batch - last >= self.snapshot_every:
+            self._write(self.read(), self._snapshot(batch), batch + 1)
+            self._mark_ready(batch)
+            # The last snapshot stays for jobs that are reading it.
+            self._remove_before(last)
+
+    def read(self) -> DataFrame:
+        """One row per key, with its latest values."""
+        last = self._last_snapshot()
+        snapshot = self.spark.read.schema(self.schema).parquet(self._snapshot(last))
+        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        changes = self.spark.read.schema(with_batch).parquet(f"{self.path}/changes").where(F.col(BATCH) > last)
+        rows = snapshot.withColumn(BATCH, F.lit(last).cast("long")).unionByName(changes)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), BATCH).alias("latest"))
+        return latest.select("latest.*")
+
+    def _changes(self, batch: int) -> str:
+        return f"{self.path}/changes/{BATCH}={batch}"
+
+    def _snapshot(self, batch: int) -> str:
+        return f"{self.path}/snapshots/{batch}"
+
+    def _last_snapshot(self) -> int:
+        return self.spark.read.schema("snapshot long").parquet(f"{self.path}/ready").agg(F.max("snapshot")).first()[0]
+
+    def _mark_ready(self, batch: int) -> None:
+        mark = self.spark.range(batch, batch + 1, numPartitions=1).toDF("snapshot")
+        mark.write.mode("append").parquet(f"{self.path}/ready")
+
+    def _write(self, rows: DataFrame, folder: str, needless_from: int) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+        self.written.append((needless_from, folder))
+
+    def _remove_before(self, snapshot: int) -> None:
+        """Remove what this object wrote and ``snapshot`` has replaced."""
+        needless = {folder for since, folder in self.written if since <= snapshot}
+        self.written = [(since, folder) for since, folder in self.written if since > snapshot]
+        for folder in needless:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
+import pytest
+from pyspark.sql.types import StructType
+
+from tallyspark.operators import accounts as acc
+from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
 from tallyspark.plans import profile as prof
-from tallyspark.plans import staging
-from tallyspark.sources.feeds import JSON_FEED_SCHEMA
+from tallyspark.plans import quality, staging
+from tallyspark.sources.feeds import JSON_FEED_SCHEMA, RAW_SCHEMAS
 from tallyspark.streaming import jobs as streams
-from tallyspark.streaming.sinks import read_keyed_table
+from tallyspark.streaming import sinks
+from tallyspark.streaming.sinks import KeyedTable
 
 from .compare import assert_same_rows
-from .feeds import ACCOUNTS, AS_OF, EVENTS, LEDGER, frames, ledger_rows
+from .feeds import ACCOUNTS, AS_OF, EVENTS, LEDGER, account_rows, ledger_rows
 
 # The second delivery holds late rows: times earlier than rows already read.
 LATE = [
@@ -26,29 +33,102 @@ def _land(spark, rows, folder, name):
     spark.createDataFrame(rows, JSON_FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def test_features_resume_after_stop(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    _land(spark, ledger_rows(LEDGER), landing, "part1")
-
-    def run():
-        stream = streams.read_feed_stream(spark, f"{landing}/*", "ledger_feed")
-        streams.run_to_end(streams.transaction_features_stream(stream, table, checkpoint))
-
-    run()
-    first = read_keyed_table(spark, table)
-    assert {r.user_id for r in first.collect()} == {"u1", "u4", "u5"}
-
-    # A later delivery; the restarted query reads only what is new.
+def _ledger(feeds):
+    return staging.ledger_entries(feeds["ledger_feed"])
+
+
+def _accounts(feeds):
+    return staging.account_fields(feeds["account_log"])
+
+
+FEATURES = {
+    "transactions": (
+        lambda s: streams.transaction_features_stream(s["ledger_feed"]),
+        lambda t: tx.transaction_features(_ledger(t)),
+    ),
+    "monthly gmv": (
+        lambda s: streams.monthly_gmv_stream(s["ledger_feed"]),
+        lambda t: tx.monthly_gmv(_ledger(t)),
+    ),
+    "accounts": (
+        lambda s: streams.user_activity_stream(s["account_log"], AS_OF),
+        lambda t: acc.user_features(_accounts(t), AS_OF),
+    ),
+    "devices": (
+        lambda s: streams.device_profile_stream(s["app_analytics"]),
+        lambda t: dev.device_profile(t["app_analytics"]),
+    ),
+    "profile": (
+        lambda s: streams.user_profile_stream(streams.profile_union(*s.values()), AS_OF),
+        lambda t: prof.user_profile(_ledger(t), _accounts(t), t["app_analytics"], AS_OF),
+    ),
+    "quality": (
+        lambda s: streams.quality_stream(s),
+        lambda t: quality.feeds_quality_report(t),
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark):
+    """A folder with each feed in two deliveries, the second holding late rows."""
+    folder = tempfile.mkdtemp(prefix="tallyspark-landing-")
     late = [(f"Z{i:019d}", ts, data) for i, (_, ts, data) in enumerate(ledger_rows(LATE))]
-    _land(spark, late, landing, "part2")
-    run()
-    run()  # nothing new: the table must not change
-
-    everything = spark.createDataFrame(ledger_rows(LEDGER) + late, JSON_FEED_SCHEMA)
-    expected = tx.transaction_features(staging.ledger_entries(everything))
-    got = read_keyed_table(spark, table).select(*expected.columns)
-    assert_same_rows(got.collect(), expected.collect(), "resumed features")
+    feeds = {
+        "ledger_feed": (ledger_rows(LEDGER), late),
+        "account_log": (account_rows(ACCOUNTS[:4]), account_rows(ACCOUNTS[4:])),
+        "app_analytics": (EVENTS[2:], EVENTS[:2]),
+    }
+    for feed, parts in feeds.items():
+        for i, rows in enumerate(parts):
+            frame = spark.createDataFrame(rows, RAW_SCHEMAS[feed]).coalesce(1)
+            frame.write.parquet(f"{folder}/{feed}/part{i}")
+    return folder
+
+
+@pytest.mark.parametrize("name", FEATURES)
+def test_features_survive_a_crash_in_the_middle_of_a_write(spark, scratch, deliveries, monkeypatch, name):
+    make, batch_result = FEATURES[name]
+    table, checkpoint = scratch + "/table", scratch + "/checkpoint"
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+
+    def features():
+        return make({feed: streams.read_feed_stream(spark, f"{deliveries}/{feed}/*", feed, 1) for feed in RAW_SCHEMAS})
+
+    def crash(self, batch):
+        raise OSError("the job stops here")
+
+    # The second batch leaves its changes and a snapshot that nobody was told of.
+    with monkeypatch.context() as broken:
+        mark = KeyedTable._mark_ready
+        broken.setattr(KeyedTable, "_mark_ready", lambda self, batch: mark(self, batch) if batch < 0 else crash(self, batch))
+        with pytest.raises(Exception, match="the job stops here"):
+            streams.run_to_end(features().start(table, checkpoint))
+    for _ in range(2):  # the second run finds nothing new
+        streams.run_to_end(features().start(table, checkpoint))
+
+    whole = {feed: spark.read.schema(schema).parquet(f"{deliveries}/{feed}/*") for feed, schema in RAW_SCHEMAS.items()}
+    expected = batch_result(whole)
+    got = features().table(table).read().select(*expected.columns)
+    assert expected.count() > 0
+    assert_same_rows(got.collect(), expected.collect(), name)
+
+
+def test_a_stream_without_results_gives_an_empty_table(spark, scratch):
+    _land(spark, ledger_rows([("u1", 1, "credit", None)]), scratch + "/landing", "part1")
+    features = streams.transaction_features_stream(streams.read_feed_stream(spark, f"{scratch}/landing/*", "ledger_feed"))
+    streams.run_to_end(features.start(scratch + "/table", scratch + "/checkpoint"))
+    assert features.table(scratch + "/table").read().collect() == []
+
+
+def test_old_changes_and_snapshots_are_removed(spark, scratch):
+    keyed = KeyedTable(spark, scratch + "/table", StructType.fromDDL("k long, v long"), ["k"], snapshot_every=2)
+    keyed.create()
+    for batch in range(8):
+        keyed.write_batch(spark.createDataFrame([(batch % 3, batch), (None, batch)], keyed.schema), batch)
+    assert sorted(map(tuple, keyed.read().collect()), key=repr) == [(0, 6), (1, 7), (2, 5), (None, 7)]
+    assert sorted(os.listdir(scratch + "/table/snapshots")) == ["-1", "5", "7"]
+    assert sorted(os.listdir(scratch + "/table/changes")) == ["batch=-1", "batch=6", "batch=7"]
 
 
 def test_staging_stream_is_exactly_once(spark, scratch):
@@ -59,23 +139,3 @@ def test_staging_stream_is_exactly_once(spark, scratch):
         stream = streams.read_feed_stream(spark, f"{landing}/*", "ledger_feed")
         streams.run_to_end(streams.stage_ledger_stream(stream, table, checkpoint))
     assert spark.read.parquet(table).count() == len(LEDGER)
-
-
-def test_profile_stream_matches_batch(spark, scratch):
-    ledger, accounts, events = frames(spark, LEDGER, ACCOUNTS, EVENTS)
-    paths = {}
-    for name, df in {"ledger_feed": ledger, "account_log": accounts, "app_analytics": events}.items():
-        paths[name] = os.path.join(scratch, name)
-        df.coalesce(1).write.parquet(paths[name])
-    union = streams.profile_union(
-        streams.read_feed_stream(spark, paths["ledger_feed"], "ledger_feed"),
-        streams.read_feed_stream(spark, paths["account_log"], "account_log"),
-        streams.read_feed_stream(spark, paths["app_analytics"], "app_analytics"),
-    )
-    table, checkpoint = os.path.join(scratch, "profile"), os.path.join(scratch, "ckpt")
-    streams.run_to_end(streams.user_profile_stream(union, table, checkpoint, AS_OF))
-    expected = prof.user_profile(
-        staging.ledger_entries(ledger), staging.account_fields(accounts), events, AS_OF
-    )
-    got = read_keyed_table(spark, table).select(*prof.PROFILE_COLUMNS)
-    assert_same_rows(got.collect(), expected.collect(), "profile stream")
