@@ -27,7 +27,10 @@ from tallyspark.operators import discovery as disc
 from tallyspark.operators import projection as proj
 from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
-from tallyspark.plans import jobs, quality, staging
+from tallyspark.operators.account_history import account_history as account_periods
+from tallyspark.operators.current_ledger import current_rows
+from tallyspark.operators.current_ledger import customer_balances as balances
+from tallyspark.plans import coverage, jobs, month_ends, quality, staging
 from tallyspark.plans import profile as prof
 from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
 from tallyspark.streaming import jobs as streams
@@ -48,6 +51,9 @@ from tallyspark.sources.files import read_parquet, replace_parquet
 
 EXTRACT_AS_OF = "2022-06-01 00:00:00"
 
+# The midnights that close the months of the feeds' time span.
+MONTH_ENDS = [f"{2020 + m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(1, 30)]
+
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder, LEDGER)
@@ -386,6 +392,43 @@ def transform_job(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS
     return prof.without_dotted_names(read_parquet(spark, path))
 
 
+def profile_from_csv(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF) -> DataFrame:
+    """The profile from the three CSV exports in ``folder``, by way of staged tables."""
+    out = job_folder(spark, "profile-from-csv")
+    extracted = jobs.extract(spark, folder, out, jobs.read_csv_feed)
+    return prof.without_dotted_names(read_parquet(spark, jobs.transform(spark, extracted.folder, out, as_of)))
+
+
+def ledger_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged ledger with one row per document, repeats and corrections settled."""
+    return _staged(spark, "ledger-current", staging.stage_ledger(current_rows(_ledger(spark, folder))))
+
+
+def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """What stands open between each user and each of their customers, to the cent."""
+    fields = (*staging.ENTRY_FIELDS, "data_customer_id")
+    current = current_rows(_ledger(spark, folder))
+    return balances(staging.stage_ledger(current, leaves=fields, amount_type="decimal(18,2)"))
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which account details held from when to when, per user."""
+    raw = _accounts_raw(spark, folder)
+    return account_periods(staging.stage_accounts(raw.withColumn("raw", F.col("data"))).withColumnRenamed("raw", "data"))
+
+
+def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users, entries and how much money lack what the profile needs."""
+    return coverage.profile_coverage(_entries(spark, folder), _accounts(spark, folder), _events(spark, folder))
+
+
+def profile_month_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile at every month end from January 2020 to May 2022."""
+    return month_ends.profiles_as_of(
+        _entries(spark, folder), _accounts(spark, folder), _events(spark, folder), MONTH_ENDS
+    )
+
+
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each basic rule, per feed and rule; the rows themselves go to a quarantine table."""
     replace_parquet(feed_quarantine(spark, folder), job_folder(spark, "feed-quality-report") + "/quarantine")

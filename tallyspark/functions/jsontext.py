@@ -118,13 +118,19 @@ def plain_number_text(text: Column | str) -> Column:
     return F.when(text.rlike(java_sci), rewritten).otherwise(text)
 
 
-def decimal_text_to_float(text: Column | str) -> Column:
-    """32-bit float of a text holding only a signed decimal number, else NULL.
+def decimal_text_to(text: Column | str, dtype: T.DataType | str) -> Column:
+    """A text holding only a signed decimal number as ``dtype``, else NULL.
 
-    The value is rounded once, from the decimal text to the nearest float, so
-    16777217 becomes 16777216. An exponent is accepted only as ``E``, the way
-    large JSON numbers come out of the JSON reader.
+    The value is rounded once, from the decimal text: 16777217 becomes the
+    float 16777216, and 2.345 the decimal(18,2) 2.35. One that does not fit
+    gives NULL. An exponent is accepted only as ``E``, the way large JSON
+    numbers come out of the JSON reader.
     """
     text = _as_column(text)
     pattern = r"^[+-]?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
-    return F.when(text.rlike(pattern), text.try_cast(T.FloatType()))
+    return F.when(text.rlike(pattern), text.try_cast(dtype))
+
+
+def decimal_text_to_float(text: Column | str) -> Column:
+    """32-bit float of a text holding only a signed decimal number, else NULL."""
+    return decimal_text_to(text, "float")

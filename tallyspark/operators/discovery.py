@@ -1,38 +1,36 @@
 """Discover the columns and types held in JSON text, and type plain text.
 
-Discovery reads every row: each well-formed cell is parsed to a VARIANT and
-``schema_of_variant_agg`` merges the per-row schemas. That aggregate combines
-partially on every task, so only one schema per task is shuffled and a single
-schema string reaches the driver, however large the table. A key whose
-values mix objects with scalars comes back as VARIANT; for those keys a
-second aggregate separates the object rows from the scalar rows so their
-children are still found.
+Discovery reads every row and parses each cell once, into a map of its keys
+and VARIANT values. ``schema_of_variant_agg`` merges the values' types per key.
+It combines partially on every task, so one type per task and key is shuffled
+and one per key reaches the driver, however long the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.jsontext import (
+    END_KEY,
     JSON_BOOLEAN_PATTERN,
     JSON_INTEGER_PATTERN,
     JSON_NUMBER_PATTERN,
-    parse_as_array,
-    single_object,
+    STRICT_JSON_OPTIONS,
 )
 from tallyspark.operators.normalize import normalize_json
 
-_EMPTY = T.StructType([])
 
-
-def strict_object_variant(text: Column) -> Column:
-    """VARIANT of a cell holding one strict JSON object, else NULL."""
-    valid = single_object(parse_as_array(text, _EMPTY)).isNotNull()
-    return F.when(valid, F.try_parse_json(text))
+def single_object_map(text: Column) -> Column:
+    """The keys and VARIANT values of a cell holding one strict JSON object, else NULL."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":true}}]'))
+    parsed = F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON_OPTIONS)
+    ended = F.map_contains_key(F.get(parsed, F.lit(1)), END_KEY)
+    return F.when((F.size(parsed) == 2) & ended, F.get(parsed, F.lit(0)))
 
 
 def _variant_type(spark: SparkSession, schema_text: str | None) -> T.DataType | None:
@@ -55,7 +53,8 @@ def type_name(dtype: T.DataType) -> str | None:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return "bigint"
     if isinstance(dtype, T.DecimalType):
-        return "bigint" if dtype.scale == 0 and dtype.precision <= 18 else "double"
+        # Integers come as bigint, so a decimal was written with a fraction, as in 5.0.
+        return "double"
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return "double"
     if isinstance(dtype, (T.StringType, T.VariantType)):
@@ -71,8 +70,24 @@ def type_name(dtype: T.DataType) -> str | None:
     return dtype.simpleString()
 
 
-def _variant_path(path: Sequence[str]) -> str:
-    return "$" + "".join(f"['{key}']" for key in path)
+def json_keys(df: DataFrame, column: str) -> DataFrame:
+    """``key, value`` for every key of the JSON objects in ``column``, values as VARIANT.
+
+    Each cell is parsed once; a key that a cell repeats gives a row each time,
+    and cells that are not one strict JSON object give none.
+    """
+    return df.select(F.explode(single_object_map(F.col(column))).alias("key", "value"))
+
+
+def _value_types(values: DataFrame) -> list[tuple[tuple[str, ...], T.DataType | None, T.DataType | None]]:
+    """Per ``path``, the merged type of its object values and that of its other values."""
+    is_object = F.schema_of_variant("value").startswith("OBJECT")
+    types = values.groupBy("path").agg(
+        F.schema_of_variant_agg(F.when(is_object, F.col("value"))).alias("objects"),
+        F.schema_of_variant_agg(F.when(~is_object, F.col("value"))).alias("others"),
+    )
+    spark = values.sparkSession
+    return [(tuple(r.path), _variant_type(spark, r.objects), _variant_type(spark, r.others)) for r in types.collect()]
 
 
 def discover_json_columns(
@@ -81,55 +96,43 @@ def discover_json_columns(
     """``(flat column name, type name, key path)`` of every leaf in the cells.
 
     Malformed cells and NULL values count for nothing; a key seen in any row
-    is reported.
+    is reported. One pass reads the cells; another follows only for keys
+    below the top that hold objects in some rows and other values in others.
     """
-    spark = df.sparkSession
-    prefix = prefix or column
-    variants = df.select(strict_object_variant(F.col(column)).alias("v"))
-    top = variants.agg(F.schema_of_variant_agg("v").alias("s")).first()
-    root = _variant_type(spark, top["s"] if top else None)
-    if not isinstance(root, T.StructType):
-        return []
-
-    found: list[tuple[str, str, tuple[str, ...]]] = []
-    pending: list[tuple[tuple[str, ...], T.DataType]] = [((), root)]
-    while pending:
+    values = json_keys(df, column).select(F.array("key").alias("path"), "value")
+    found: list[tuple[tuple[str, ...], str]] = []
+    while values is not None:
         mixed: list[tuple[str, ...]] = []
-        for path, dtype in pending:
+
+        def leaves(path: tuple[str, ...], dtype: T.DataType | None) -> None:
             if isinstance(dtype, T.StructType):
                 for field in dtype.fields:
-                    sub = path + (field.name,)
-                    if isinstance(field.dataType, T.VariantType):
-                        mixed.append(sub)
-                    elif isinstance(field.dataType, T.StructType):
-                        if field.dataType.fields:
-                            pending.append((sub, field.dataType))
-                    else:
-                        name = type_name(field.dataType)
-                        if name:
-                            found.append((prefix + "_" + "_".join(sub), name, sub))
-        pending = []
-        if not mixed:
-            break
-        # Split each mixed key into its object rows and its scalar rows.
-        aggs = []
-        for i, path in enumerate(mixed):
-            value = F.variant_get(F.col("v"), _variant_path(path), "variant")
-            is_object = F.schema_of_variant(value).startswith("OBJECT")
-            aggs += [
-                F.schema_of_variant_agg(F.when(is_object, value)).alias(f"o{i}"),
-                F.schema_of_variant_agg(F.when(~is_object, value)).alias(f"s{i}"),
-            ]
-        row = variants.agg(*aggs).first()
-        for i, path in enumerate(mixed):
-            objects = _variant_type(spark, row[f"o{i}"])
-            scalars = _variant_type(spark, row[f"s{i}"])
-            if isinstance(objects, T.StructType) and objects.fields:
-                pending.append((path, objects))
-            name = type_name(scalars) if scalars is not None else None
-            if name:
-                found.append((prefix + "_" + "_".join(path), name, path))
-    return found
+                    leaves((*path, field.name), field.dataType)
+            elif isinstance(dtype, T.VariantType):
+                mixed.append(path)
+            elif dtype is not None and type_name(dtype):
+                found.append((path, type_name(dtype)))
+
+        for path, objects, others in _value_types(values):
+            leaves(path, objects)
+            if others is not None and type_name(others):
+                found.append((path, type_name(others)))
+        values = _values_at(df, column, mixed) if mixed else None
+    prefix = prefix or column
+    return [("_".join((prefix, *path)), name, path) for path, name in sorted(found)]
+
+
+def _values_at(df: DataFrame, column: str, paths: Sequence[Sequence[str]]) -> DataFrame:
+    """``path, value`` of the values at ``paths`` inside the cells' objects."""
+    found = []
+    for path in paths:
+        key, rest = path[0], path[1:]
+        values = json_keys(df, column).where(F.col("key") == F.lit(key)).select("value")
+        for name in rest:
+            # As a map, an object gives up any key, whatever characters are in it.
+            values = values.select(F.try_variant_get("value", "$", "map<string,variant>")[name].alias("value"))
+        found.append(values.select(F.array(*map(F.lit, path)).alias("path"), "value"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def discover_json_schema(
@@ -227,11 +230,8 @@ def decode_nested_text(
         ]
         if not candidates:
             break
-        looks_like_object = [F.ltrim(F.col(c)).startswith("{") for c in candidates]
-        aggs = [
-            F.schema_of_variant_agg(F.when(hint, strict_object_variant(F.col(c)))).alias(f"s{i}")
-            for i, (c, hint) in enumerate(zip(candidates, looks_like_object))
-        ]
+        as_object = lambda c: F.to_variant_object(single_object_map(F.col(c)))
+        aggs = [F.schema_of_variant_agg(as_object(c)).alias(f"s{i}") for i, c in enumerate(candidates)]
         row = df.agg(*aggs).first()
         replaced = {}
         for i, c in enumerate(candidates):
@@ -261,5 +261,5 @@ def _decodable(dtype: T.DataType) -> T.DataType:
     if isinstance(dtype, (T.VariantType, T.NullType)):
         return T.StringType()
     if isinstance(dtype, T.DecimalType):
-        return T.LongType() if dtype.scale == 0 and dtype.precision <= 18 else T.DoubleType()
+        return T.DoubleType()
     return dtype

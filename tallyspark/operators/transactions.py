@@ -139,19 +139,10 @@ def finish_summary(aggregated: DataFrame, user: str = "user_id") -> DataFrame:
     return aggregated.select(user, *summary_columns())
 
 
-def transaction_summary(entries: DataFrame) -> DataFrame:
-    """All nine transaction features for every user with an entry.
-
-    ``months_transacting`` counts entries that have a time, not distinct
-    months; totals cover every type and add debits rather than net them.
-
-    Two aggregates: per user and month bucket (the map side collapses a
-    heavy user to at most 13 rows per task), then per user, where sums add
-    up and the medians are exact discrete percentiles over at most 13
-    values. The second shuffle moves at most 13 small rows per user.
-    """
+def per_month(entries: DataFrame, month: Column, *keys: str) -> DataFrame:
+    """Sums and counts per user, ``month`` and ``keys``, enough for all features of the user."""
     credit, debit = is_kind(CREDIT), is_kind(DEBIT)
-    per_month = with_bucket(entries).groupBy(F.col(USER).alias("user_id"), BUCKET).agg(
+    return entries.groupBy(F.col(USER).alias("user_id"), month.alias("month"), *keys).agg(
         F.sum(F.when(credit, F.col(AMOUNT))).alias("credits"),
         F.sum(F.when(debit, F.col(AMOUNT))).alias("debits"),
         F.count_if(credit).alias("n_credits"),
@@ -161,21 +152,62 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
         F.count(TIME).alias("n_timed"),
         F.count(AMOUNT).alias("trans"),
     )
-    return per_month.groupBy("user_id").agg(
+
+
+def _median(value: str) -> Column:
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})")
+
+
+def month_totals() -> list[Column]:
+    """The six sums and counts of a user, from the rows of :func:`per_month`."""
+    return [
         F.sum("credits").alias("amount_of_credits"),
         F.sum("debits").alias("amount_of_debits"),
         F.sum("n_credits").alias("no_of_credits"),
         F.sum("n_debits").alias("no_of_debits"),
         F.sum("gmv").alias("amount_of_total_transactions"),
         F.sum("n_rows").alias("no_of_transactions"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gmv)").alias(
-            "calculated_fields_median_gmv_per_month"
-        ),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trans)")
-        .cast("bigint")
-        .alias("calculated_fields_median_trans_per_month"),
+    ]
+
+
+def month_medians() -> list[Column]:
+    """The three monthly features of a user over months of the year."""
+    return [
+        _median("gmv").alias("calculated_fields_median_gmv_per_month"),
+        _median("trans").cast("bigint").alias("calculated_fields_median_trans_per_month"),
         F.sum("n_timed").alias("calculated_fields_months_transacting"),
+    ]
+
+
+def transaction_summary(entries: DataFrame) -> DataFrame:
+    """All nine transaction features for every user with an entry.
+
+    ``months_transacting`` counts entries that have a time, not distinct
+    months; totals cover every type and add debits rather than net them.
+
+    Two aggregates: per user and month bucket (the map side collapses a
+    heavy user to at most 13 rows per task), then per user, where sums add
+    up and the medians are exact discrete percentiles over at most 13
+    values. The second shuffle moves at most 13 small rows per user.
+    """
+    months = per_month(entries, month_of_year(F.col(TIME)))
+    return months.groupBy("user_id").agg(*month_totals(), *month_medians())
+
+
+def calendar_summary(entries: DataFrame) -> DataFrame:
+    """The nine features of every user with a timed entry, the monthly ones over calendar months.
+
+    Entries without a time count in the totals only.
+    """
+    months = per_month(entries, calendar_month(F.col(TIME)))
+    dated = "CASE WHEN month IS NOT NULL THEN {} END"
+    features = months.groupBy("user_id").agg(
+        *month_totals(),
+        _median(dated.format("gmv")).alias("calculated_fields_median_gmv_per_month"),
+        _median(dated.format("trans")).cast("bigint").alias("calculated_fields_median_trans_per_month"),
+        F.count("month").alias("calculated_fields_months_transacting"),
     )
+    return features.where(F.col("calculated_fields_months_transacting") > 0)
 
 
 def has_credit_and_debit() -> Column:

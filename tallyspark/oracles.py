@@ -8,6 +8,7 @@ views under their own names (``ledger_feed``, ``account_log``,
 from __future__ import annotations
 
 from tallyspark.operators import feature_sql as fs
+from tallyspark.plans import ledger_sql as ls
 from tallyspark.plans import profile_sql as ps
 from tallyspark.plans import staging_sql as ss
 from tallyspark.plans.feed_sql import FEED_CTES
@@ -67,6 +68,11 @@ _BODIES = {
     "stream_user_activity": fs.USER_FEATURES_SQL + " where r.user_id is not null",
     "stream_device_profile": fs.DEVICE_PROFILE_SQL,
     "stream_user_profile": ps.USER_PROFILE_SQL,
+    "stream_feed_quality_report": ss.FEED_QUALITY_REPORT_SQL,
+    "ledger_current": ls.LEDGER_CURRENT_SQL,
+    "customer_balances": ls.CUSTOMER_BALANCES_SQL,
+    "account_history": ls.ACCOUNT_HISTORY_SQL,
+    "profile_coverage": ls.PROFILE_COVERAGE_SQL,
 }
 
 

@@ -13,7 +13,7 @@ instant is fixed once and passed down, so all clock columns agree.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,10 @@ from tallyspark.sources.feeds import (
     ANALYTICS,
     DATA_SCHEMAS,
     LEDGER,
+    RAW_SCHEMAS,
     read_feed,
 )
-from tallyspark.sources.files import read_parquet, replace_parquet
+from tallyspark.sources.files import read_csv_export, read_parquet, replace_parquet
 from tallyspark.sources.jdbc import read_jdbc, write_jdbc
 
 # Staged table name per feed, as the transform step reads them.
@@ -56,16 +57,29 @@ def _stage(feed: str, raw: DataFrame) -> DataFrame:
     return staging.stage_analytics(raw)
 
 
-def extract(spark: SparkSession, feeds_folder: str, out_folder: str) -> ExtractResult:
+def read_csv_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """One raw feed from its CSV export in ``folder``, a record per line."""
+    return read_csv_export(spark, f"{folder.rstrip('/')}/{feed}.csv", RAW_SCHEMAS[feed])
+
+
+def extract(
+    spark: SparkSession,
+    feeds_folder: str,
+    out_folder: str,
+    read: Callable[[SparkSession, str, str], DataFrame] = read_feed,
+) -> ExtractResult:
     """Stage the three feeds of ``feeds_folder`` as Parquet tables in ``out_folder``.
 
+    The feeds are Parquet exports; give :func:`read_csv_feed` as ``read`` for
+    CSV exports.
+
     Malformed JSON cells are written, raw, to ``quarantine_<feed>.parquet``
     beside the staged tables, and the job carries on. Row counts come from
     the written files' footers, not from another pass over the data.
     """
     paths, rows = {}, {}
     for feed, staged in STAGED_NAMES.items():
-        raw = read_feed(spark, feeds_folder, feed)
+        raw = read(spark, feeds_folder, feed)
         path = staged_path(out_folder, staged)
         replace_parquet(_stage(feed, raw), path)
         if feed in DATA_SCHEMAS:

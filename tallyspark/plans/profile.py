@@ -80,8 +80,11 @@ def user_profile(
     A user needs a credit and a debit, an account snapshot and an analytics
     event; NULL keys never join.
     """
+    return _of_all_feeds(tx.transaction_features(entries), accounts, events, as_of)
+
+
+def _of_all_feeds(money: DataFrame, accounts: DataFrame, events: DataFrame, as_of: AsOf) -> DataFrame:
     users = acc.user_features(accounts, as_of)
-    money = tx.transaction_features(entries)
     devices = _known_users(dev.device_profile(events))
     return users.join(money, "user_id").join(devices, "user_id").select(*PROFILE_COLUMNS)
 
@@ -133,14 +136,8 @@ def user_profile_calendar(
     entries: DataFrame, accounts: DataFrame, events: DataFrame, as_of: AsOf = None
 ) -> DataFrame:
     """The profile with its monthly columns computed over calendar months."""
-    calendar = tx.calendar_month_features(entries).select(
-        "user_id",
-        F.col("median_gmv_per_month").alias(MONTHLY_COLUMNS[0]),
-        F.col("median_trans_per_month").alias(MONTHLY_COLUMNS[1]),
-        F.col("months_transacting").alias(MONTHLY_COLUMNS[2]),
-    )
-    profile = user_profile(entries, accounts, events, as_of).drop(*MONTHLY_COLUMNS)
-    return profile.join(calendar, "user_id").select(*PROFILE_COLUMNS)
+    money = tx.calendar_summary(entries).where(tx.has_credit_and_debit())
+    return _of_all_feeds(money, accounts, events, as_of)
 
 
 def with_dotted_names(profile: DataFrame) -> DataFrame:

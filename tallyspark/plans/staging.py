@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsontext import decimal_text_to_float, plain_number_text
+from tallyspark.functions.jsontext import decimal_text_to, plain_number_text
 from tallyspark.functions.timetext import parse_feed_time
 from tallyspark.operators.normalize import find_text_parents, normalize_json
 from tallyspark.sources.feeds import ACCOUNT_DATA_SCHEMA, LEDGER_DATA_SCHEMA
@@ -51,9 +51,15 @@ def decode_ledger(
 
 
 def stage_ledger(
-    raw: DataFrame, leaves: Sequence[str] | None = None, bad_data: str | None = None
+    raw: DataFrame,
+    leaves: Sequence[str] | None = None,
+    bad_data: str | None = None,
+    amount_type: str = "float",
 ) -> DataFrame:
-    """Staged ledger entries: ``timestamp`` an instant, ``data_amount`` a float.
+    """Staged ledger entries: ``timestamp`` an instant, ``data_amount`` a number.
+
+    ``amount_type`` names the number's type; take a decimal such as
+    ``decimal(18,2)`` where amounts have to add up to the cent.
 
     ``leaves`` limits decoding to the named ``data_`` columns, which keeps the
     JSON reader from materialising fields a query does not use.
@@ -61,7 +67,7 @@ def stage_ledger(
     out = decode_ledger(raw, leaves=leaves, bad_data=bad_data, amount_text=False)
     out = out.withColumn("timestamp", parse_feed_time("timestamp"))
     if "data_amount" in out.columns:
-        out = out.withColumn("data_amount", decimal_text_to_float("data_amount"))
+        out = out.withColumn("data_amount", decimal_text_to("data_amount", amount_type))
     return out
 
 
@@ -91,7 +97,7 @@ def stage_accounts(raw: DataFrame, bad_data: str | None = None) -> DataFrame:
 
 
 def account_fields(raw: DataFrame) -> DataFrame:
-    """The fields the account features use: user, stars, activity and signup."""
+    """The fields the account features use: time, user, stars, activity and signup."""
     leaves = (
         "data_id",
         "data_rating_stars",
@@ -101,6 +107,7 @@ def account_fields(raw: DataFrame) -> DataFrame:
     out = normalize_json(raw, "data", ACCOUNT_DATA_SCHEMA, leaves=leaves)
     return out.select(
         "doc_id",
+        parse_feed_time("timestamp").alias("timestamp"),
         F.col("data_id").alias("user_id"),
         *leaves[1:],
     )
