@@ -399,6 +399,25 @@ def profile_from_csv(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT
     return prof.without_dotted_names(read_parquet(spark, jobs.transform(spark, extracted.folder, out, as_of)))
 
 
+def extract_discovered(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds staged by the columns and types found in them, and a list of those columns."""
+    events = _events(spark, folder)
+    feeds = {
+        "transaction": _ledger(spark, folder),
+        "user": _accounts_raw(spark, folder),
+        # CSV exports hold the event's id as text.
+        "analytics": events.withColumn("event_id", F.col("event_id").cast("string")),
+    }
+    return jobs.extract_discovered(
+        feeds,
+        job_folder(spark, "extract-discovered"),
+        casts={"timestamp": "timestamp", "event_timestamp": "timestamp", "data_amount": "decimal(18,2)"},
+        keep_text=["doc_id", "user_id", "event_id", "app_version"],
+        renames={"data_id": "user_id"},
+        drops=staging.ACCOUNT_LEFTOVER_COLUMNS,
+    )
+
+
 def ledger_current(spark: SparkSession, folder: str) -> DataFrame:
     """The staged ledger with one row per document, repeats and corrections settled."""
     return _staged(spark, "ledger-current", staging.stage_ledger(current_rows(_ledger(spark, folder))))

@@ -135,6 +135,30 @@ def _values_at(df: DataFrame, column: str, paths: Sequence[Sequence[str]]) -> Da
     return reduce(DataFrame.unionByName, found)
 
 
+def normalize_discovered(df: DataFrame, column: str = "data") -> DataFrame:
+    """Replace a JSON text column by the columns that its cells are found to hold.
+
+    A key that holds objects in some rows and other values in others keeps
+    the other values in a column of its own.
+    """
+    columns = discover_json_columns(df, column)
+    parents = {path[:n] for _, _, path in columns for n in range(1, len(path))}
+    tree: dict = {}
+    for _, kind, path in columns:
+        if path not in parents:
+            level = tree
+            for key in path[:-1]:
+                level = level.setdefault(key, {})
+            level[path[-1]] = T.StructType.fromDDL(f"value {kind}")["value"].dataType
+
+    def schema(level: dict) -> T.StructType:
+        return T.StructType([T.StructField(k, schema(v) if isinstance(v, dict) else v) for k, v in level.items()])
+
+    mixed = {name: (kind, path) for name, kind, path in columns if path in parents}
+    flat = normalize_json(df, column, schema(tree), text_parents=[path for _, path in mixed.values()])
+    return flat.withColumns({name: F.col(name).try_cast(kind) for name, (kind, _) in mixed.items() if kind != "string"})
+
+
 def discover_json_schema(
     df: DataFrame, column: str = "data", prefix: str | None = None
 ) -> DataFrame:
@@ -150,21 +174,22 @@ def discover_json_schema_sampled(
     return discover_json_schema(df.sample(fraction=fraction, seed=seed), column)
 
 
-def scalar_types(df: DataFrame) -> dict[str, str]:
+def scalar_types(df: DataFrame, keep_text: Sequence[str] = (), null_literal: bool = False) -> dict[str, str]:
     """The type each column gets from the JSON scalars its text cells hold.
 
     A text column becomes bigint when every non-NULL cell is a JSON integer
     literal, double when every cell is a JSON number and not all are
     integers, boolean when every cell is true or false, else it stays
-    string; a column with no non-NULL cell stays string. A cell holding the
-    JSON literal ``null`` counts as NULL. Other columns keep their type.
-    One aggregate computes every column's counts.
+    string; a column with no non-NULL cell stays string, and so do those
+    named in ``keep_text``, such as ids made of digits. With ``null_literal``
+    a cell holding the text ``null`` counts as NULL. Other columns keep their
+    type. One aggregate computes every column's counts.
     """
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in keep_text]
     aggs = []
     for i, name in enumerate(text_cols):
         c = F.col(name)
-        present = c.isNotNull() & (c != F.lit("null"))
+        present = c.isNotNull() & (c != F.lit("null")) if null_literal else c.isNotNull()
         aggs += [
             F.count_if(present).alias(f"n{i}"),
             F.count_if(present & c.rlike(JSON_INTEGER_PATTERN)).alias(f"i{i}"),
@@ -205,8 +230,7 @@ def apply_scalar_types(df: DataFrame, types: dict[str, str] | None = None) -> Da
     for field in df.schema.fields:
         target = types.get(field.name)
         if isinstance(field.dataType, T.StringType) and target and target != "string":
-            cell = F.when(F.col(field.name) != F.lit("null"), F.col(field.name))
-            changes[field.name] = cell.try_cast(target)
+            changes[field.name] = F.col(field.name).try_cast(target)
     return df.withColumns(changes) if changes else df
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.jsontext import decimal_text_to_float
+from tallyspark.functions.jsontext import decimal_text_to
 from tallyspark.functions.timetext import parse_feed_time
 
 
@@ -20,32 +20,18 @@ def convert(column: Column, target: T.DataType | str) -> Column:
     """Convert a column to ``target``; values that do not convert give NULL.
 
     Text becomes a timestamp by the feed time rules (UTC unless an offset is
-    given) and a float by rounding its decimal text once; other targets use
-    Spark's ``try_cast``. Nothing raises on bad input.
+    given) and a float or a decimal by rounding its decimal text once; other
+    targets use Spark's ``try_cast``. Nothing raises on bad input.
     """
     if isinstance(target, str):
-        if target not in _NAMES:
-            return column.try_cast(target)
-        target = _NAMES[target]
+        target = T.StructType.fromDDL(f"value {target}")["value"].dataType
     if isinstance(target, T.TimestampType):
         return parse_feed_time(column.cast("string"))
-    if isinstance(target, T.FloatType):
-        return decimal_text_to_float(column.cast("string"))
+    if isinstance(target, (T.FloatType, T.DecimalType)):
+        return decimal_text_to(column.cast("string"), target)
     return column.try_cast(target)
 
 
-_NAMES: dict[str, T.DataType] = {
-    "timestamp": T.TimestampType(),
-    "float": T.FloatType(),
-    "double": T.DoubleType(),
-    "bigint": T.LongType(),
-    "int": T.IntegerType(),
-    "boolean": T.BooleanType(),
-    "string": T.StringType(),
-    "date": T.DateType(),
-}
-
-
 def cast_columns(df: DataFrame, casts: Mapping[str, T.DataType | str]) -> DataFrame:
     """Cast columns in place from a name-to-type map, in one projection."""
     return df.withColumns({name: convert(F.col(name), target) for name, target in casts.items()})

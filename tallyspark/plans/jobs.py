@@ -13,13 +13,17 @@ instant is fixed once and passed down, so all clock columns agree.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.functions.timetext import to_utc_datetime
+from tallyspark.operators.discovery import apply_scalar_types, normalize_discovered, scalar_types
 from tallyspark.operators.normalize import malformed_rows
+from tallyspark.operators.projection import cast_columns, drop_columns, rename_columns
 from tallyspark.plans import profile as prof
 from tallyspark.plans import staging
 from tallyspark.sources.feeds import (
@@ -92,6 +96,42 @@ def extract(
     return ExtractResult(out_folder, paths, rows)
 
 
+def extract_discovered(
+    feeds: Mapping[str, DataFrame],
+    out_folder: str,
+    casts: Mapping[str, str] | None = None,
+    keep_text: Sequence[str] = (),
+    renames: Mapping[str, str] | None = None,
+    drops: Sequence[str] = (),
+) -> DataFrame:
+    """Stage ``feeds`` of unknown layout, keyed by the staged table's name, and list their columns.
+
+    Columns and types come from all rows: the keys of JSON objects in a
+    ``data`` column, and the numbers and booleans that other text columns
+    hold. ``casts`` sets the type of a column (by its name before renaming)
+    and ``keep_text`` lists columns that stay text. Malformed cells go to
+    ``quarantine_<table>.parquet``. The result has a row per staged column:
+    ``staged, column_name, data_type, filled``, the last being its non-NULL cells.
+    """
+    casts = casts or {}
+    listed = []
+    for staged, raw in feeds.items():
+        typed = apply_scalar_types(raw, scalar_types(raw, keep_text=[*keep_text, *casts, "data"]))
+        if "data" in raw.columns:
+            replace_parquet(malformed_rows(raw, "data"), staged_path(out_folder, f"quarantine_{staged}"))
+            typed = normalize_discovered(typed, "data")
+        typed = cast_columns(typed, {name: kind for name, kind in casts.items() if name in typed.columns})
+        typed = drop_columns(rename_columns(typed, renames or {}), drops)
+        path = staged_path(out_folder, staged)
+        replace_parquet(typed, path)
+        table = read_parquet(raw.sparkSession, path)
+        types = F.create_map(*[F.lit(text) for name_and_type in table.dtypes for text in name_and_type])
+        filled = table.agg(*[F.count(F.col(f"`{name}`")).alias(name) for name in table.columns])
+        columns = filled.unpivot([], [F.col(f"`{name}`") for name in table.columns], "column_name", "filled")
+        listed.append(columns.select(F.lit(staged).alias("staged"), "column_name", types[F.col("column_name")].alias("data_type"), "filled"))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def extract_report(spark: SparkSession, result: ExtractResult) -> DataFrame:
     """One row per staged table: its name and the number of rows written."""
     return spark.createDataFrame(

@@ -103,7 +103,10 @@ def test_scalar_typing(spark):
          ("null", None, None, None, None, None)],
         "a string, b string, c string, d string, e string, f string",
     )
-    assert disc.scalar_types(df) == {
+    assert disc.scalar_types(df)["a"] == "string"
+    assert disc.scalar_types(df, keep_text=["c"], null_literal=True)["c"] == "string"
+    types = disc.scalar_types(df, null_literal=True)
+    assert types == {
         "a": "bigint",
         "b": "string",
         "c": "double",
@@ -111,7 +114,7 @@ def test_scalar_typing(spark):
         "e": "string",
         "f": "string",
     }
-    typed = disc.apply_scalar_types(df)
+    typed = disc.apply_scalar_types(df, types)
     assert typed.schema["a"].dataType == T.LongType()
     assert [r.a for r in typed.collect()] == [1, 2, None]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tallyspark import catalog
 
 from .conftest import extract_folder
@@ -59,3 +61,17 @@ def test_sampled_discovery_is_a_subset(spark):
     sampled = {tuple(r) for r in catalog.schema_discovery_sampled(spark, folder).collect()}
     assert ("data_id", "string") in sampled
     assert ("data_user_last_activity__seconds", "bigint") in sampled
+
+
+def test_discovered_extract_finds_the_declared_ledger_columns(spark):
+    folder = extract_folder("odd")
+    found = {r.column_name: (r.data_type, r.filled) for r in catalog.extract_discovered(spark, folder).collect() if r.staged == "transaction"}
+    staged = catalog.stage_transactions(spark, folder)
+    filled = staged.select([F.count(name).alias(name) for name in staged.columns]).first().asDict()
+    types = dict(staged.dtypes) | {"data_amount": "decimal(18,2)"}
+    assert found == {name: (types[name], filled[name]) for name in staged.columns}
+
+
+def test_calendar_profile_reads_each_feed_once(spark):
+    plan = _plan(catalog.user_profile_calendar(spark, extract_folder("sf0.01")))
+    assert plan.count("FileScan parquet") == 3
