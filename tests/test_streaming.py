@@ -69,6 +69,15 @@ FEATURES = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_partitions(spark):
+    """Each partition costs a state store per batch, which small feeds do not need."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="module")
 def deliveries(spark):
     """A folder with each feed in two deliveries, the second holding late rows."""
