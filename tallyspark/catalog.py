@@ -528,6 +528,14 @@ def stream_user_profile(
     return _kept_up_to_date(spark, "stream-user-profile", streams.user_profile_stream(union, as_of))
 
 
+def stream_user_profile_calendar(
+    spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF
+) -> DataFrame:
+    """The profile over calendar months, kept up to date from the three feeds."""
+    union = streams.profile_union(*[_feed_stream(spark, folder, feed) for feed in FEEDS])
+    return _kept_up_to_date(spark, "stream-user-profile-calendar", streams.calendar_profile_stream(union, as_of))
+
+
 def stream_feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report, kept up to date as rows arrive in the three feeds."""
     report = streams.quality_stream({feed: _feed_stream(spark, folder, feed) for feed in FEEDS})

@@ -87,35 +87,18 @@ def is_malformed(text: Column | str, decoded: Column) -> Column:
     return _as_column(text).isNotNull() & decoded.isNull()
 
 
-def plain_number_text(text: Column | str) -> Column:
-    """Print a JSON number's text the way common JSON tools print doubles.
-
-    Spark renders a non-integer JSON number read as a string with Java's
-    ``Double.toString``, which switches to ``1.74621035E7`` notation from 1e7
-    and below 1e-3. This rewrites that notation to the usual shortest form:
-    plain digits between 1e-4 and 1e16 (``17462103.5``), and ``1.5e+16`` /
-    ``1e-05`` outside that range. Any other text is returned unchanged.
+def number_as_written(value: Column | str, text: Column | str, key: str) -> Column:
+    """``value``, the text read for ``key`` of the object in ``text``, with a number as the object writes it.
+
+    The JSON reader gives the number 1234.50 as ``1234.5`` and 17462103.5 as
+    ``1.74621035E7``. A number of the same value that follows the key in the
+    text replaces it. A JSON string is not followed by one and stays as it is.
     """
-    text = _as_column(text)
-    java_sci = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
-    exp = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
-
-    def plain(scale: int) -> Column:
-        digits = text.try_cast(T.DecimalType(38, scale)).cast("string")
-        return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
-
-    mantissa = F.regexp_replace(
-        F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9]\.[0-9]+)E", 1), "0+$", ""), r"\.$", ""
-    )
-    sci = F.format_string(
-        "%se%s%02d", mantissa, F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(exp)
-    )
-    rewritten = (
-        F.when((exp >= 0) & (exp < 16), plain(10))
-        .when((exp < 0) & (exp >= -4), plain(24))
-        .otherwise(sci)
-    )
-    return F.when(text.rlike(java_sci), rewritten).otherwise(text)
+    value = _as_column(value)
+    number = rf'"{key}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    written = F.regexp_extract_all(_as_column(text), F.lit(number), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
+    return F.when(value.isNotNull(), F.coalesce(F.get(same, F.lit(0)), value))
 
 
 def decimal_text_to(text: Column | str, dtype: T.DataType | str) -> Column:

@@ -139,19 +139,28 @@ def finish_summary(aggregated: DataFrame, user: str = "user_id") -> DataFrame:
     return aggregated.select(user, *summary_columns())
 
 
-def per_month(entries: DataFrame, month: Column, *keys: str) -> DataFrame:
-    """Sums and counts per user, ``month`` and ``keys``, enough for all features of the user."""
+def month_aggregates(rows: Column | None = None) -> list[Column]:
+    """Sums and counts of a user's month, enough for all features of the user.
+
+    ``rows`` marks the entries where other rows, which have no amount, type
+    or time, share the group.
+    """
     credit, debit = is_kind(CREDIT), is_kind(DEBIT)
-    return entries.groupBy(F.col(USER).alias("user_id"), month.alias("month"), *keys).agg(
+    return [
         F.sum(F.when(credit, F.col(AMOUNT))).alias("credits"),
         F.sum(F.when(debit, F.col(AMOUNT))).alias("debits"),
         F.count_if(credit).alias("n_credits"),
         F.count_if(debit).alias("n_debits"),
         F.sum(AMOUNT).alias("gmv"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.lit(True) if rows is None else rows).alias("n_rows"),
         F.count(TIME).alias("n_timed"),
         F.count(AMOUNT).alias("trans"),
-    )
+    ]
+
+
+def per_month(entries: DataFrame, month: Column, *keys: str) -> DataFrame:
+    """The :func:`month_aggregates` of each user, ``month`` and ``keys``."""
+    return entries.groupBy(F.col(USER).alias("user_id"), month.alias("month"), *keys).agg(*month_aggregates())
 
 
 def _median(value: str) -> Column:
@@ -194,20 +203,28 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
     return months.groupBy("user_id").agg(*month_totals(), *month_medians())
 
 
+def calendar_medians() -> list[Column]:
+    """The three monthly features of a user over calendar months; the month NULL doesn't count."""
+    dated = "CASE WHEN month IS NOT NULL THEN {} END"
+    return [
+        _median(dated.format("gmv")).alias("calculated_fields_median_gmv_per_month"),
+        _median(dated.format("trans")).cast("bigint").alias("calculated_fields_median_trans_per_month"),
+        F.count("month").alias("calculated_fields_months_transacting"),
+    ]
+
+
+def has_dated_entry() -> Column:
+    """A user with an entry in some calendar month."""
+    return F.col("calculated_fields_months_transacting") > 0
+
+
 def calendar_summary(entries: DataFrame) -> DataFrame:
     """The nine features of every user with a timed entry, the monthly ones over calendar months.
 
     Entries without a time count in the totals only.
     """
     months = per_month(entries, calendar_month(F.col(TIME)))
-    dated = "CASE WHEN month IS NOT NULL THEN {} END"
-    features = months.groupBy("user_id").agg(
-        *month_totals(),
-        _median(dated.format("gmv")).alias("calculated_fields_median_gmv_per_month"),
-        _median(dated.format("trans")).cast("bigint").alias("calculated_fields_median_trans_per_month"),
-        F.count("month").alias("calculated_fields_months_transacting"),
-    )
-    return features.where(F.col("calculated_fields_months_transacting") > 0)
+    return months.groupBy("user_id").agg(*month_totals(), *calendar_medians()).where(has_dated_entry())
 
 
 def has_credit_and_debit() -> Column:

@@ -68,6 +68,7 @@ _BODIES = {
     "stream_user_activity": fs.USER_FEATURES_SQL + " where r.user_id is not null",
     "stream_device_profile": fs.DEVICE_PROFILE_SQL,
     "stream_user_profile": ps.USER_PROFILE_SQL,
+    "stream_user_profile_calendar": ps.USER_PROFILE_CALENDAR_SQL,
     "stream_feed_quality_report": ss.FEED_QUALITY_REPORT_SQL,
     "ledger_current": ls.LEDGER_CURRENT_SQL,
     "customer_balances": ls.CUSTOMER_BALANCES_SQL,

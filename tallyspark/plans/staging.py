@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsontext import decimal_text_to, plain_number_text
+from tallyspark.functions.jsontext import decimal_text_to, number_as_written
 from tallyspark.functions.timetext import parse_feed_time
 from tallyspark.operators.normalize import find_text_parents, normalize_json
 from tallyspark.sources.feeds import ACCOUNT_DATA_SCHEMA, LEDGER_DATA_SCHEMA
@@ -31,6 +31,9 @@ ACCOUNT_LEFTOVER_COLUMNS = (
 # The four ledger fields the transaction features read.
 ENTRY_FIELDS = ("data_user_id", "data_amount", "data_transaction_type")
 
+# Holds a row's JSON text while its columns are made.
+CELL = "_cell"
+
 
 def decode_ledger(
     raw: DataFrame,
@@ -40,14 +43,15 @@ def decode_ledger(
 ) -> DataFrame:
     """Ledger rows with ``data`` decoded to flat columns; amount stays text.
 
-    With ``amount_text`` the amount is a JSON number as printed by common
-    JSON tools (``2739``, ``1234.5``) or the content of a JSON string
-    (``12.50``); without it, the parser's own text of the number.
+    With ``amount_text`` the amount is a JSON number as the cell writes it
+    (``2739``, ``1234.50``) or the content of a JSON string (``12.50``);
+    without it, the parser's own text of the number.
     """
-    out = normalize_json(raw, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
-    if amount_text and "data_amount" in out.columns:
-        out = out.withColumn("data_amount", plain_number_text("data_amount"))
-    return out
+    if not amount_text or (leaves is not None and "data_amount" not in leaves):
+        return normalize_json(raw, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
+    kept = raw.withColumn(CELL, F.col("data"))
+    out = normalize_json(kept, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
+    return out.withColumn("data_amount", number_as_written("data_amount", CELL, "amount")).drop(CELL)
 
 
 def stage_ledger(

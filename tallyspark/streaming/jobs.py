@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.functions.timetext import month_of_year, to_utc_datetime
+from tallyspark.functions.timetext import calendar_month, month_of_year, to_utc_datetime
 from tallyspark.operators import accounts as acc
 from tallyspark.operators import devices as dev
 from tallyspark.operators import transactions as tx
@@ -104,14 +104,43 @@ class FeatureStream:
 
     def start(self, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start, or resume, writing each batch's changed keys to the table at ``path``."""
+        writer = self.aggregated.writeStream.outputMode("update").foreachBatch(self.batch_writer(path))
+        return _start(writer, checkpoint, available_now)
+
+    def batch_writer(self, path: str) -> Callable[[DataFrame, int], None]:
+        """Make the table at ``path`` readable and return what writes a batch to it."""
         table = self.table(path)
         table.create()
 
         def write(batch: DataFrame, batch_id: int) -> None:
             table.write_batch(self.finish(batch), batch_id)
 
-        writer = self.aggregated.writeStream.outputMode("update").foreachBatch(write)
-        return _start(writer, checkpoint, available_now)
+        return write
+
+
+@dataclass(frozen=True)
+class MonthlyFeatureStream(FeatureStream):
+    """User features that take a second aggregation, over all months of a user.
+
+    A stream can't chain two aggregations in ``update`` mode. So the months
+    are kept in a keyed table of their own, below the features' table, and
+    each batch gives ``finish`` all months of the users it changed. For that
+    it reads the months' table once, which holds one row per user and month:
+    give large tables few, large batches.
+    """
+
+    def batch_writer(self, path: str) -> Callable[[DataFrame, int], None]:
+        features = self.table(path)
+        months = KeyedTable(features.spark, f"{path}/months", self.aggregated.schema, ("user_id", "month"))
+        features.create()
+        months.create()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            months.write_batch(batch, batch_id)
+            changed = months.rows_of(batch_id).select("user_id").distinct()
+            features.write_batch(self.finish(months.read().join(changed, "user_id", "left_semi")), batch_id)
+
+        return write
 
 
 def transaction_features_stream(stream: DataFrame) -> FeatureStream:
@@ -190,8 +219,11 @@ def profile_union(ledger: DataFrame, accounts: DataFrame, events: DataFrame) ->
 
 def profile_aggregates() -> list[Column]:
     """Every profile feature of a user in one aggregate over the union stream."""
+    return [*tx.transaction_aggregates(_feed_rows(LEDGER)), *_account_and_device_aggregates()]
+
+
+def _account_and_device_aggregates() -> list[Column]:
     return [
-        *tx.transaction_aggregates(_feed_rows(LEDGER)),
         *acc.account_aggregates(_feed_rows(ACCOUNTS)),
         F.count_if(_feed_rows(ACCOUNTS)).alias("_snapshots"),
         dev.first_device(_feed_rows(ANALYTICS)),
@@ -201,13 +233,17 @@ def profile_aggregates() -> list[Column]:
 
 def finish_profile(aggregated: DataFrame, as_of=None) -> DataFrame:
     """Profile rows of the users present in all three feeds."""
+    return _profile_rows(aggregated, tx.summary_columns(), as_of)
+
+
+def _profile_rows(aggregated: DataFrame, money: list[Column], as_of) -> DataFrame:
     qualified = aggregated.where(
         tx.has_credit_and_debit() & (F.col("_snapshots") > 0) & (F.col("_events") > 0)
     )
     columns = [
         F.col("user_id"),
         *acc.account_columns(as_of),
-        *tx.summary_columns(),
+        *money,
         *dev.device_columns(),
     ]
     return qualified.select(*columns).select(*PROFILE_COLUMNS)
@@ -225,6 +261,31 @@ def user_profile_stream(union: DataFrame, as_of=None) -> FeatureStream:
     return FeatureStream(aggregated, finish)
 
 
+def calendar_profile_stream(union: DataFrame, as_of=None) -> MonthlyFeatureStream:
+    """Maintain the profile whose monthly columns are computed over calendar months.
+
+    Snapshots and events have no entry time, so they count in their user's
+    month NULL, beside the entries without a readable time.
+    """
+    as_of = to_utc_datetime(as_of)
+    months = union.groupBy("user_id", calendar_month(F.col(tx.TIME)).alias("month")).agg(
+        *tx.month_aggregates(_feed_rows(LEDGER)), *_account_and_device_aggregates()
+    )
+
+    def finish(months: DataFrame) -> DataFrame:
+        only_one = ("rating", "_last_activity_seconds", "earliest_signup", "first")
+        users = months.groupBy("user_id").agg(
+            *tx.month_totals(),
+            *tx.calendar_medians(),
+            *[F.any_value(name, ignoreNulls=True).alias(name) for name in only_one],
+            *[F.sum(name).alias(name) for name in ("_snapshots", "_events")],
+        )
+        money = [F.col(name) for name in tx.TRANSACTION_FEATURES]
+        return _profile_rows(users.where(tx.has_dated_entry()), money, as_of)
+
+    return MonthlyFeatureStream(months, finish)
+
+
 def quality_stream(feeds: dict[str, DataFrame]) -> FeatureStream:
     """Keep the number of rows that break each quality rule up to date, per feed."""
     flags = reduce(DataFrame.unionByName, [quality.broken_rules(feed, raw) for feed, raw in feeds.items()])

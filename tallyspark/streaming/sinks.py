@@ -58,6 +58,10 @@ class KeyedTable:
             # The last snapshot stays for jobs that are reading it.
             self._remove_before(last)
 
+    def rows_of(self, batch: int) -> DataFrame:
+        """The rows that micro-batch ``batch`` wrote, until a later snapshot replaces them."""
+        return self.spark.read.schema(self.schema).parquet(self._changes(batch))
+
     def read(self) -> DataFrame:
         """One row per key, with its latest values."""
         last = self._last_snapshot()

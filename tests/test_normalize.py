@@ -12,6 +12,8 @@ from tallyspark.functions.jsontext import decode_object, decimal_text_to_float
 from tallyspark.functions.timetext import parse_feed_time
 from tallyspark.operators import discovery as disc
 from tallyspark.operators.normalize import find_text_parents, flat_leaves, normalize_json
+from tallyspark.plans import staging
+from tallyspark.sources.feeds import JSON_FEED_SCHEMA
 
 SCHEMA = T.StructType(
     [
@@ -149,23 +151,27 @@ def test_nested_text_decodes_at_depth_two(spark):
     assert [tuple(r) for r in two.collect()] == [(2, "offline"), (None, None), (None, None)]
 
 
-def test_number_text_is_plain_and_shortest(spark):
-    from tallyspark.functions.jsontext import plain_number_text
-
+def test_numbers_keep_the_text_they_are_written_as(spark):
+    # Each cell is made up for the test.
     cases = {
-        "1.74621035E7": "17462103.5",
-        "-1.74621035E7": "-17462103.5",
-        "1.0E7": "10000000.0",
-        "9.999999999999999E15": "9999999999999999.0",
-        "1.0E16": "1e+16",
-        "1.2345E16": "1.2345e+16",
-        "1.0E-4": "0.0001",
-        "1.2E-4": "0.00012",
-        "1.5E-10": "1.5e-10",
-        "3711.04": "3711.04",
-        "2739": "2739",
-        "12.50": "12.50",
+        '{"amount": 17462103.5}': "17462103.5",
+        '{"amount":-17462103.5, "note": "x"}': "-17462103.5",
+        '{"amount" :\n 1234.50}': "1234.50",
+        '{"amount": 1e-10}': "1e-10",
+        '{"amount": 1.5E7}': "1.5E7",
+        '{"amount": 0.0001}': "0.0001",
+        '{"amount": 2739}': "2739",
+        '{"amount": 123456789012345678901234567890}': "123456789012345678901234567890",
+        '{"amount": "1.5E7"}': "1.5E7",
+        '{"amount": "12.50"}': "12.50",
+        '{"amount": "1,250"}': "1,250",
+        '{"amount": ""}': "",
+        '{"customer": {"amount": 3.0}, "amount": 7.10}': "7.10",
+        '{"customer": {"amount": 3.0}, "amount": null}': None,
+        '{"amount": 3.0': None,
     }
-    df = spark.createDataFrame([(k,) for k in cases], "t string")
-    got = [r[0] for r in df.select(plain_number_text("t")).collect()]
-    assert got == list(cases.values())
+    rows = [(str(i), None, cell) for i, cell in enumerate(cases)]
+    decoded = staging.decode_ledger(spark.createDataFrame(rows, JSON_FEED_SCHEMA))
+    assert "_cell" not in decoded.columns
+    got = {int(r.doc_id): r.data_amount for r in decoded.collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())

@@ -62,6 +62,10 @@ FEATURES = {
         lambda s: streams.user_profile_stream(streams.profile_union(*s.values()), AS_OF),
         lambda t: prof.user_profile(_ledger(t), _accounts(t), t["app_analytics"], AS_OF),
     ),
+    "calendar profile": (
+        lambda s: streams.calendar_profile_stream(streams.profile_union(*s.values()), AS_OF),
+        lambda t: prof.user_profile_calendar(_ledger(t), _accounts(t), t["app_analytics"], AS_OF),
+    ),
     "quality": (
         lambda s: streams.quality_stream(s),
         lambda t: quality.feeds_quality_report(t),
