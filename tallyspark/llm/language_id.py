@@ -133,7 +133,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     to the language first in the alphabet. Repeated rows and ids are judged
     row by row; other columns are not read. An empty table gives an empty result.
     """
-    profiles = learn_profiles(labelled, id_col, text_col, lang_col)
+    return _judged(docs, learn_profiles(labelled, id_col, text_col, lang_col), id_col, text_col)
+
+
+def _judged(docs: DataFrame, profiles: dict[str, list[int]], id_col: str, text_col: str) -> DataFrame:
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +151,12 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
 
 
 def with_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language; the rest (no text, no letters) go."""
-    found = identify_languages(docs, docs, id_col, text_col, lang_col)
+    """The rows of ``docs`` whose text has a language; the rest (no text, no letters) go.
+
+    Where no row has a language to learn from, none can be told and all stay.
+    """
+    profiles = learn_profiles(docs, id_col, text_col, lang_col)
+    if not profiles:
+        return docs
+    found = _judged(docs, profiles, id_col, text_col)
     return without(docs, id_col, found.filter(F.col("lang_pred") == UNKNOWN).select("doc_id"))

@@ -47,3 +47,8 @@ def test_documents_without_a_language_go(spark):
     kept = language_id.with_known_language(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
+def test_without_languages_to_learn_from_all_documents_stay(spark):
+    docs = rows.documents(spark, [rows.prose(1, 30), None])
+    assert language_id.with_known_language(docs).count() == 2
