@@ -8,11 +8,11 @@ are, so a template is compared only if its size is within those bounds.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.shared import once
+
 LIKENESS = 0.8
 
 #: Notices by SPDX identifier, as they are customarily worded.
@@ -50,11 +50,6 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, likeness: float = LIKENESS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line, license, dice, notice``: a row per line that is a licence notice.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import written
+from tallyspark.llm.shared import collected, written
 
 #: Shorter lines, in words, only count as repeated if they are equal.
 LEAST_WORDS = 8
@@ -98,21 +98,16 @@ def _forms(text: Column) -> Column:
     at = lambda word, place: F.xxhash64(place, word)
     words = F.split(text, " ", -1)
     moved = F.aggregate(F.transform(words, lambda w, i: at(w, i - 1)), F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h))
-    none = F.array().cast("array<struct<form:bigint,out:int>>")
-    start = F.struct(F.lit(0).cast("long").alias("before"), moved.alias("after"), F.lit(0).alias("i"), none.alias("forms"))
+    start = F.struct(F.lit(0).cast("long").alias("before"), moved.alias("after"), F.lit(0).alias("i"))
 
-    def step(done: Column, word: Column) -> Column:
+    def step(done: Column, word: Column) -> tuple[Column, Column]:
         after = done["after"].bitwiseXOR(at(word, done["i"] - 1))
         form = F.struct(done["before"].bitwiseXOR(after).alias("form"), done["i"].alias("out"))
-        return F.struct(
-            done["before"].bitwiseXOR(at(word, done["i"])).alias("before"),
-            after.alias("after"),
-            (done["i"] + 1).alias("i"),
-            F.concat(done["forms"], F.array(form)).alias("forms"),
-        )
+        before = done["before"].bitwiseXOR(at(word, done["i"]))
+        return F.struct(before.alias("before"), after.alias("after"), (done["i"] + 1).alias("i")), F.array(form)
 
     whole = lambda done: F.array(F.struct(done["before"].alias("form"), F.lit(-1).alias("out")))
-    return F.aggregate(words, start, step, lambda done: F.concat(whole(done), done["forms"]))
+    return collected(words, start, step, "array<struct<form:bigint,out:int>>", lambda done, forms: F.concat(whole(done), forms))
 
 
 def _one_word_apart(texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import written
+from tallyspark.llm.shared import collected, written
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
 LEDGER = {"content": "string", "found": f"map<string,{SPANS}>"}
@@ -104,15 +104,16 @@ def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _placed(rule: Rule, hits: Column) -> Column:
     """The spans of ``hits``, whose places follow from the texts between them."""
     between = F.split("text", rule.pattern, -1)
-    start = lambda done, pair: done["at"] + F.length(pair["gap"])
     long_enough = lambda hit: F.length(F.regexp_extract(hit, rule.pattern, rule.group)) >= rule.least if rule.least else F.lit(True)
 
-    def add(done: Column, pair: Column) -> Column:
-        end = start(done, pair) + F.length(pair["hit"])
-        span = F.array(F.struct(start(done, pair).alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(long_enough(pair["hit"]), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
     none = F.array().cast(SPANS)
+
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
+        end = start + F.length(pair["hit"])
+        span = F.array(F.struct(start.alias("start"), end.alias("end")))
+        return end, F.when(long_enough(pair["hit"]), span).otherwise(none)
+
     pairs = F.arrays_zip(F.slice(between, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
-    first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, first, add, lambda done: done["spans"])).otherwise(none)
+    spans = collected(pairs, F.lit(0).cast("long"), place, SPANS, lambda at, spans: spans)
+    return F.when(F.size(hits) > 0, spans).otherwise(none)

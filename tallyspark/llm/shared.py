@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyspark.session import run_folder
 
+#: Items that :func:`collected` handles before it adds their results to the rest.
+PART = 256
+
 
 def written(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` as Parquet into a new shared folder and read it back.
@@ -33,6 +37,39 @@ def without(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def collected(
+    items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str, finish: Callable[[Column, Column], Column]
+) -> Column:
+    """``finish(state, found)`` after ``step`` has gone over the array ``items``.
+
+    From the state, ``first`` at the start, and an item, ``step`` makes the
+    next state and an array (of type ``kind``) to add to ``found``. Adding
+    copies what is there, so results are gathered in parts: the work of a very
+    long array then does not grow with the square of its length.
+    """
+    none = F.array().cast(kind)
+    state = lambda now, found: F.struct(now.alias("state"), found.alias("found"))
+
+    def add(done: Column, item: Column) -> Column:
+        now, new = step(done["state"], item)
+        return state(now, F.concat(done["found"], new))
+
+    def over(items: Column) -> Column:
+        def part(done: Column, start: Column) -> Column:
+            joined = lambda last: state(last["state"], F.concat(done["found"], last["found"]))
+            return F.aggregate(F.slice(items, start + 1, F.lit(PART)), state(done["state"], none), add, joined)
+
+        starts = F.sequence(F.lit(0), F.size(items), F.lit(PART))
+        return F.aggregate(starts, state(first, none), part, lambda done: finish(done["state"], done["found"]))
+
+    return once(items, over)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges (start, end) of ``batch`` whose texts hold about ``most_bytes`` at most.
 

@@ -73,3 +73,10 @@ def test_odd_tables(spark):
     assert result(rows.documents(spark, [])) == set()
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b")], "doc_id long, text string")
     assert result(docs) == {(2, 0, 1, 0, 0)}
+
+
+def test_very_long_lines_one_word_apart(spark):
+    words = rows.prose(5, 20_000).split()
+    docs = rows.documents(spark, [" ".join(words), " ".join(words[:9_000] + words[9_001:]), " ".join(words[:9_000] + words[9_002:])])
+    found = line_dedup.repeated_lines(docs).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 0, 0, 1), (2, 0, 1, 0, 1)]

@@ -56,3 +56,9 @@ def test_only_unseen_contents_and_rules_are_scanned(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert result(rows.documents(spark, []), scratch + "/ledger") == []
+
+
+def test_a_text_of_very_many_secrets(spark, scratch):
+    # More matches than are placed at a time.
+    text = " ".join(f"{i:032x}" for i in range(20_000))
+    assert result(rows.documents(spark, [text]), scratch + "/ledger") == [(0, [("hex", 33 * i, 33 * i + 32) for i in range(20_000)])]
