@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import text_slices, without, written
+from tallyspark.llm.shared import text_digest, text_slices, without, written
 
 WINDOW = 10
 #: Benchmark text searched for in one pass over the documents, in bytes.
@@ -222,7 +222,8 @@ def _joined_spans(spans):
     return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), step)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose document holds no benchmark window."""
-    found = benchmark_hits(docs, benchmark, id_col, text_col)
-    return without(docs, id_col, found.filter(F.size("spans") > 0).select("doc_id"))
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark window."""
+    texts = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
+    found = benchmark_hits(texts, benchmark, "digest", "text")
+    return without(docs, [text_digest(docs[text_col])], found.filter(F.size("spans") > 0).select("doc_id"))

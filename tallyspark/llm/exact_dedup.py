@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import without, written
+from tallyspark.llm.shared import only_kept, text_digest, written
 
 FAN_IN = 16
 TEXT_KEY = ["digest", "check", "n_bytes"]
@@ -74,5 +74,7 @@ def _merged(digests: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose document is the one kept of its equal texts."""
-    return without(docs, id_col, exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select("doc_id"))
+    """Exactly one row of ``docs`` for each text: the one kept, and one of those that repeat its id."""
+    found = exact_duplicates(docs, id_col, text_col).filter("group_size > 1")
+    found = found.select("doc_id", F.unhex("text_sha256").alias("digest"), "kept")
+    return only_kept(docs, id_col, text_col, text_digest(normalised(docs[text_col])), found)

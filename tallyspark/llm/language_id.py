@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import without
+from tallyspark.llm.shared import text_digest, without
 
 #: N-grams in a profile, of a language or a document.
 PROFILE_SIZE = 400
@@ -158,5 +158,7 @@ def with_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     profiles = learn_profiles(docs, id_col, text_col, lang_col)
     if not profiles:
         return docs
-    found = _judged(docs, profiles, id_col, text_col)
-    return without(docs, id_col, found.filter(F.col("lang_pred") == UNKNOWN).select("doc_id"))
+    # Only the text decides, so rows are told apart by it.
+    texts = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
+    found = _judged(texts, profiles, "digest", "text")
+    return without(docs, [text_digest(docs[text_col])], found.filter(F.col("lang_pred") == UNKNOWN).select("doc_id"))

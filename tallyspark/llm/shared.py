@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,15 +27,44 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def without(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in the one column of ``dropped``.
+def text_digest(text: Column) -> Column:
+    """SHA-256 of ``text``, which stands for the text where rows are told apart; NULL stays NULL."""
+    return F.unhex(F.sha2(text, 256))
 
-    The ids are written first, so that Spark knows their size: it sends a
-    short list to every executor instead of moving the texts, and joins a long
-    one by id.
+
+def without(docs: DataFrame, keys: list[Column], dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``keys`` are not a row of ``dropped``; NULLs are equal.
+
+    The keys must settle the verdict: an id alone does not, as rows may have
+    none or share one. They are written first, so that Spark knows their size:
+    it sends a short list to every executor instead of moving the texts, and
+    joins a long one by key.
+    """
+    dropped = written(dropped.toDF(*[f"dropped_{i}" for i in range(len(keys))]).distinct(), "dropped-keys")
+    return docs.join(dropped, _same(keys, dropped), "left_anti")
+
+
+def only_kept(docs: DataFrame, id_col: str, text_col: str, digest: Column, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``found`` (``doc_id, digest, kept`` per row) keeps.
+
+    Of rows to keep that share id and digest, the one with the smallest text stays.
     """
-    dropped = written(dropped.toDF("dropped_id"), "dropped-ids")
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    keys = [docs[id_col], digest]
+    groups = found.groupBy("doc_id", "digest", "kept").agg(F.count("*").alias("n")).filter("n > 1 OR NOT kept")
+    groups = written(groups, "row-verdicts")
+    left = without(docs, keys, groups.filter("NOT kept").select("doc_id", "digest"))
+    repeated = written(groups.filter("kept").select("doc_id", "digest"), "repeated-rows")
+    if repeated.isEmpty():
+        return left
+    row = F.struct(*[docs[c] for c in docs.columns])
+    copies = docs.join(repeated, _same(keys, repeated)).select(row.alias("row"), repeated["doc_id"].alias("id"), repeated["digest"].alias("digest"))
+    # A NULL to order by would lose the row.
+    one = copies.groupBy("id", "digest").agg(F.min_by("row", F.coalesce(F.col("row")[text_col], F.lit(""))).alias("row"))
+    return left.join(repeated, _same(keys, repeated), "left_anti").unionByName(one.select("row.*"))
+
+
+def _same(keys: list[Column], other: DataFrame) -> Column:
+    return reduce(Column.__and__, [key.eqNullSafe(other[c]) for key, c in zip(keys, other.columns)])
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

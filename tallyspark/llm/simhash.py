@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.shared import without, written
+from tallyspark.llm.shared import only_kept, text_digest, written
 
 SEED = 42
 #: A block value shared by more fingerprints than this is cut again into finer blocks.
@@ -80,9 +80,15 @@ def near_duplicates(
     gives no component its id. Rows that repeat an id are each judged by their
     own text. Other columns are not read. An empty table gives an empty result.
     """
+    found = _components(docs, id_col, text_col, shingle, max_bits)
+    return found.withColumn("component_id", F.col("component_id").cast("long"))
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """:func:`near_duplicates` for ids of any type that has an order."""
     prints = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = written(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("first_id"), F.count("*").alias("n")),
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")),
         "distinct-fingerprints",
     )
     linked = connected_components(close_links(distinct.select("fingerprint"), max_bits))
@@ -97,7 +103,7 @@ def near_duplicates(
         "fingerprint-components",
     )
     return prints.join(shared, F.col("fingerprint") == F.col("print"), "left").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", F.col("doc_id").cast("long")).alias("component_id")
+        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -209,7 +215,9 @@ def _search(bits: np.ndarray, max_bits: int) -> list[np.ndarray]:
     return links
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how: int) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its component (or no id)."""
-    found = near_duplicates(docs, id_col, text_col, **how)
-    return without(docs, id_col, found.filter("doc_id != component_id").select("doc_id"))
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each component: that with the smallest id, then text digest; rows without an id come last."""
+    row = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
+    found = _components(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle, max_bits)
+    found = found.select("doc_id.id", "doc_id.digest", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return only_kept(docs, id_col, text_col, text_digest(docs[text_col]), found.withColumnRenamed("id", "doc_id"))
