@@ -1,7 +1,7 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Of lines that are equal, or differ by one word put in, left out or replaced,
-the earliest stays. Lines a word apart are found by their deletion
+Of equal lines the earliest stays, unless an earlier line that itself stays
+differs from it by one word put in, left out or replaced. Lines a word apart are found by their deletion
 neighbourhood: each line gives the hashes of itself and of every form with one
 word left out. Lines equal but for the word at one place share a form, and a
 line with a word more has the other line as a form; the distance of what the
@@ -34,9 +34,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``doc_id, line, keep_doc_id, keep_line, changed_words``: a row per line to drop.
 
     ``line`` counts from 0 and blank lines are never dropped. The line that
-    stays is the earliest by document id, then line, of those equal or one
-    word apart (``changed_words`` 0 or 1). A line may stay that is a word away
-    from one dropped. NULL and empty texts have no lines. Rows without an id
+    stays is the earliest by document id, then line, of those that stay and are
+    equal or one word apart (``changed_words`` 0 or 1). A line that is only a
+    word away from dropped ones stays. NULL and empty texts have no lines. Rows without an id
     are left out; rows that repeat an id and text are one document. Other
     columns are not read. An empty table gives an empty result.
     """
@@ -111,21 +111,40 @@ def _forms(text: Column) -> Column:
 
 
 def _one_word_apart(texts: DataFrame) -> DataFrame:
-    """``place, keep``: the earliest line one word apart from each of ``texts``, if it is earlier."""
+    """``place, keep``: each of ``texts`` that goes, with the earliest line one word apart that stays."""
     forms = written(texts.select("place", F.inline(_forms(F.col("text")))), "line-forms")
-    # Lines of one form and place left out differ in that word only: all but the earliest have it as a pair.
-    replaced = forms.filter("out >= 0").groupBy("form", "out").agg(F.min("place").alias("keep"), F.count("*").alias("n"))
-    replaced = forms.join(replaced.filter("n > 1").drop("n"), ["form", "out"]).select("place", "keep")
-    # A line that is itself a form of longer ones is one word apart from each of these.
-    longer = forms.groupBy("form").agg(
-        F.min(F.when(F.col("out") < 0, F.col("place"))).alias("short"), F.min(F.when(F.col("out") >= 0, F.col("place"))).alias("long")
-    )
-    longer = forms.join(longer.filter("short IS NOT NULL AND long IS NOT NULL"), "form")
-    longer = longer.select("place", F.when(F.col("out") < 0, F.col("long")).otherwise(F.col("short")).alias("keep"))
-    pairs = replaced.unionByName(longer).filter("keep < place").distinct()
-    kept = texts.select(F.col("place").alias("keep"), F.col("text").alias("kept_text"))
-    pairs = pairs.join(texts, "place").join(kept, "keep").filter(_is_one_apart(F.col("text"), F.col("kept_text")))
-    return pairs.groupBy("place").agg(F.min("keep").alias("keep"))
+    group = lambda longer: F.struct("form", "out", longer.alias("longer")).alias("group")
+    # Lines of one form and place left out differ in that word only: all are one word apart from each other.
+    replaced = forms.filter("out >= 0").groupBy("form", "out").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    replaced = forms.join(replaced.filter("n > 1").drop("n"), ["form", "out"])
+    replaced = replaced.select(group(F.lit(None).cast(texts.schema["place"].dataType)), "place", "first").filter("place != first")
+    # A line that is itself a form of longer ones is one word apart from each of these, but they may not be from each other.
+    whole = forms.filter("out < 0").select("form", F.col("place").alias("first"))
+    longer = forms.filter("out >= 0").join(whole, "form").select(group(F.col("place")), "place", "first")
+    other = texts.select(F.col("place").alias("first"), F.col("text").alias("first_text"))
+    pairs = replaced.unionByName(longer).join(texts, "place").join(other, "first").filter(_is_one_apart(F.col("text"), F.col("first_text")))
+    members = written(pairs.select("group", F.explode(F.array("place", "first")).alias("place")).distinct(), "line-groups")
+    kept = members.join(_staying(members), "place", "left_semi").groupBy("group").agg(F.min("place").alias("keep"))
+    return members.join(kept, "group").filter("place != keep").groupBy("place").agg(F.min("keep").alias("keep"))
+
+
+def _staying(members: DataFrame) -> DataFrame:
+    """The places that stay if, in order, each goes that shares a ``group`` with an earlier one that stays.
+
+    In each round the places that are first among the undecided of all their
+    groups stay, and the others of these groups go.
+    """
+    stay = members.select("place").limit(0)
+    undecided = members
+    while not undecided.isEmpty():
+        first = undecided.groupBy("group").agg(F.min("place").alias("first"))
+        ranked = written(undecided.join(first, "group"), "line-rounds")
+        now = ranked.groupBy("place").agg(F.bool_and(F.col("place") == F.col("first")).alias("stays")).filter("stays").select("place")
+        now = written(now, "staying-lines")
+        decided = ranked.join(now.toDF("kept"), F.col("first") == F.col("kept"), "left_semi").select("place").distinct()
+        undecided = written(ranked.drop("first").join(decided, "place", "left_anti"), "undecided-lines")
+        stay = stay.unionByName(now)
+    return stay
 
 
 def _is_one_apart(one: Column, other: Column) -> Column:

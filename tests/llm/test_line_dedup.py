@@ -24,12 +24,14 @@ def expected(texts):
             if words:
                 first.setdefault(words, (doc, n))
                 places.append(((doc, n), words))
-    found = set()
+    found, stays, gone = set(), {}, {}
     for place, words in places:
-        near = [p for w, p in first.items() if p < first[words] and min(len(w), len(words)) >= 8 and abs(len(w) - len(words)) < 2 and distance(w, words) == 1]
-        keep = min(near, default=first[words])
+        if place == first[words]:
+            near = [p for w, p in stays.items() if min(len(w), len(words)) >= 8 and abs(len(w) - len(words)) < 2 and distance(w, words) == 1]
+            (gone if near else stays)[words] = min(near, default=place)
+        keep = gone.get(words, first[words])
         if keep != place:
-            found.add((*place, *keep, int(bool(near))))
+            found.add((*place, *keep, int(words in gone)))
     return found
 
 
@@ -79,4 +81,10 @@ def test_very_long_lines_one_word_apart(spark):
     words = rows.prose(5, 20_000).split()
     docs = rows.documents(spark, [" ".join(words), " ".join(words[:9_000] + words[9_001:]), " ".join(words[:9_000] + words[9_002:])])
     found = line_dedup.repeated_lines(docs).collect()
-    assert sorted(map(tuple, found)) == [(1, 0, 0, 0, 1), (2, 0, 1, 0, 1)]
+    assert sorted(map(tuple, found)) == [(1, 0, 0, 0, 1)]
+
+
+def test_a_line_goes_only_for_one_that_stays(spark):
+    words = "a b c d e f g h i j".split()
+    chain = [" ".join(["x"] * n + words[n:]) for n in range(6)]
+    assert result(rows.documents(spark, chain)) == {(1, 0, 0, 0, 1), (3, 0, 2, 0, 1), (5, 0, 4, 0, 1)}
