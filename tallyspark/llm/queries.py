@@ -8,17 +8,21 @@ columns that are easy to store and compare.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
+    centroids,
     decontamination,
     exact_dedup,
     language_id,
     license_scan,
     line_dedup,
+    manifest,
     packing,
+    quality_rules,
     secret_scan,
     simhash,
     url_filter,
@@ -105,3 +109,25 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line, up to one word."""
     return line_dedup.repeated_lines(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents judged by fixed checks and by rules proven on the labelled ones."""
+    return quality_rules.judged_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters after five rounds."""
+    found, centres = centroids.clusters(table(spark, folder, "embeddings"), k=40, rounds=5, dims=64, seed=2)
+    return centroids.described(found, centres)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, checked against copies of which a third came back in lower case."""
+    docs = table(spark, folder, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    found = manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], received={"text": text})
+    root = manifest.folded(F.col("received_leaf"), F.col("path"))
+    found = found.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
