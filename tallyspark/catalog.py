@@ -34,7 +34,7 @@ from tallyspark.plans import coverage, jobs, month_ends, quality, staging
 from tallyspark.plans import profile as prof
 from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
 from tallyspark.streaming import jobs as streams
-from tallyspark.operators.normalize import malformed_rows, normalize_json
+from tallyspark.operators.normalize import normalize_json
 from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
 from tallyspark.sources.feeds import (
     ACCOUNT_DATA_SCHEMA,
@@ -78,30 +78,26 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
 # --- staging -----------------------------------------------------------------
 
 
-def _staged(spark: SparkSession, job: str, table: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Replace the job's staged table, and that of the raw rows with malformed cells; read the first."""
-    out = job_folder(spark, job)
-    replace_parquet(table, f"{out}/staged")
-    if raw is not None:
-        replace_parquet(malformed_rows(raw, "data"), f"{out}/malformed")
+def _staged(spark: SparkSession, job: str, folder: str, feed: str) -> DataFrame:
+    """Replace the job's staged table of a feed, and that of its malformed rows; read the first."""
+    out = job_folder(spark, job, folder)
+    jobs.write_staged(feed, read_feed(spark, folder, feed), f"{out}/staged", f"{out}/malformed")
     return read_parquet(spark, f"{out}/staged")
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger as a flat, typed table, one row per feed row."""
-    raw = _ledger(spark, folder)
-    return _staged(spark, "stage-transactions", staging.stage_ledger(raw), raw)
+    return _staged(spark, "stage-transactions", folder, LEDGER)
 
 
 def stage_users(spark: SparkSession, folder: str) -> DataFrame:
     """The account log as a flat, typed table, one row per snapshot."""
-    raw = _accounts_raw(spark, folder)
-    return _staged(spark, "stage-users", staging.stage_accounts(raw), raw)
+    return _staged(spark, "stage-users", folder, ACCOUNTS)
 
 
 def stage_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The analytics feed, unchanged."""
-    return _staged(spark, "stage-analytics", staging.stage_analytics(_events(spark, folder)))
+    return _staged(spark, "stage-analytics", folder, ANALYTICS)
 
 
 # --- transaction features ----------------------------------------------------
@@ -308,7 +304,7 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger time and amount cast in place; values that do not convert are NULL."""
-    decoded = staging.decode_ledger(_ledger(spark, folder), leaves=("data_amount",))
+    decoded = normalize_json(_ledger(spark, folder), "data", LEDGER_DATA_SCHEMA, leaves=("data_amount",))
     casts = {"timestamp": "timestamp", "data_amount": "float"}
     return proj.cast_columns(decoded, casts).select("doc_id", "timestamp", "data_amount")
 
@@ -376,7 +372,7 @@ def json_scalar_typing(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the three feeds, replacing the last run's tables; report rows written per table."""
-    result = jobs.extract(spark, folder, job_folder(spark, "extract"))
+    result = jobs.extract(spark, folder, job_folder(spark, "extract", folder))
     return jobs.extract_report(spark, result)
 
 
@@ -386,7 +382,7 @@ def transform_job(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS
     The written table carries the dotted ``calculated_fields.`` names; the
     returned rows use underscores like the other profile queries.
     """
-    out = job_folder(spark, "transform")
+    out = job_folder(spark, "transform", folder)
     extracted = jobs.extract(spark, folder, out)
     path = jobs.transform(spark, extracted.folder, out, as_of)
     return prof.without_dotted_names(read_parquet(spark, path))
@@ -394,7 +390,7 @@ def transform_job(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS
 
 def profile_from_csv(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF) -> DataFrame:
     """The profile from the three CSV exports in ``folder``, by way of staged tables."""
-    out = job_folder(spark, "profile-from-csv")
+    out = job_folder(spark, "profile-from-csv", folder)
     extracted = jobs.extract(spark, folder, out, jobs.read_csv_feed)
     return prof.without_dotted_names(read_parquet(spark, jobs.transform(spark, extracted.folder, out, as_of)))
 
@@ -410,7 +406,7 @@ def extract_discovered(spark: SparkSession, folder: str) -> DataFrame:
     }
     return jobs.extract_discovered(
         feeds,
-        job_folder(spark, "extract-discovered"),
+        job_folder(spark, "extract-discovered", folder),
         casts={"timestamp": "timestamp", "event_timestamp": "timestamp", "data_amount": "decimal(18,2)"},
         keep_text=["doc_id", "user_id", "event_id", "app_version"],
         renames={"data_id": "user_id"},
@@ -420,7 +416,9 @@ def extract_discovered(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_current(spark: SparkSession, folder: str) -> DataFrame:
     """The staged ledger with one row per document, repeats and corrections settled."""
-    return _staged(spark, "ledger-current", staging.stage_ledger(current_rows(_ledger(spark, folder))))
+    path = job_folder(spark, "ledger-current", folder) + "/staged"
+    replace_parquet(staging.stage_ledger(current_rows(_ledger(spark, folder))), path)
+    return read_parquet(spark, path)
 
 
 def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,10 +448,10 @@ def profile_month_ends(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each basic rule, per feed and rule; the rows themselves go to a quarantine table."""
-    replace_parquet(feed_quarantine(spark, folder), job_folder(spark, "feed-quality-report") + "/quarantine")
-    return quality.feeds_quality_report(
-        {feed: read_feed(spark, folder, feed) for feed in quality.FEEDS_CHECKED}
-    )
+    path = job_folder(spark, "feed-quality-report", folder) + "/quarantine"
+    replace_parquet(feed_quarantine(spark, folder), path)
+    broken = read_parquet(spark, path).select("feed", F.explode("broken_rules").alias("rule"))
+    return quality.with_unbroken_rules(broken.groupBy("feed", "rule").agg(F.count(F.lit(1)).alias("rows")), quality.FEEDS_CHECKED)
 
 
 # --- streams -----------------------------------------------------------------

@@ -9,7 +9,7 @@ codegen and runs wherever the rows are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,42 +76,68 @@ def with_decoded(df: DataFrame, text: str, schema: T.StructType, name: str) -> D
     a join infers, then stays above the parse instead of being pushed into
     the scan as a second parse of every cell.
     """
+    if "variant" in schema.simpleString():
+        allow_repeated_keys(df.sparkSession)
     parsed = f"{name}__parsed"
     with_parsed = df.withColumn(parsed, parse_as_array(text, schema))
     one = F.explode_outer(F.array(single_object(F.col(parsed)))).alias(name)
     return with_parsed.select(*[F.col(c) for c in df.columns], one)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT values repeat a key, the last one counting, as everywhere else in a cell.
+
+    Without this setting one repeated key hides the rest of its cell.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_malformed(text: Column | str, decoded: Column) -> Column:
     """True where a non-NULL cell did not decode to an object."""
     return _as_column(text).isNotNull() & decoded.isNull()
 
 
-def number_as_written(value: Column | str, text: Column | str, key: str) -> Column:
-    """``value``, the text read for ``key`` of the object in ``text``, with a number as the object writes it.
+def variant_text(value: Column) -> Column:
+    """The content of a VARIANT string, or another value's text; NULL for a JSON null."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def text_as_written(value: Column | str, text: Column | str, key: str) -> Column:
+    """The VARIANT ``value`` of ``key`` as text, a number as the object in ``text`` writes it.
 
-    The JSON reader gives the number 1234.50 as ``1234.5`` and 17462103.5 as
-    ``1.74621035E7``. A number of the same value that follows the key in the
-    text replaces it. A JSON string is not followed by one and stays as it is.
+    A JSON string gives its content. A VARIANT holds the number 1234.50 as
+    1234.5, so a number of the same value that follows the key replaces it.
     """
     value = _as_column(value)
     number = rf'"{key}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
     written = F.regexp_extract_all(_as_column(text), F.lit(number), F.lit(1))
-    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
-    return F.when(value.isNotNull(), F.coalesce(F.get(same, F.lit(0)), value))
+    same = F.filter(written, lambda w: w.try_cast("double") == variant_text(value).try_cast("double"))
+    is_number = F.to_json(value).rlike("^-?[0-9]")
+    return F.when(is_number, F.coalesce(F.get(same, F.lit(0)), variant_text(value))).otherwise(variant_text(value))
 
 
-def decimal_text_to(text: Column | str, dtype: T.DataType | str) -> Column:
-    """A text holding only a signed decimal number as ``dtype``, else NULL.
+def _in_range(number: Column, dtype: T.DataType | str) -> Column:
+    """``number`` unless it is too large for its type; decimals are NULL then already."""
+    name = dtype if isinstance(dtype, str) else dtype.simpleString()
+    return F.when(F.abs(number) < float("inf"), number) if name in ("float", "double") else number
+
+
+def json_number_to(value: Column | str, dtype: T.DataType | str) -> Column:
+    """A VARIANT holding a JSON number, or a string with only a signed decimal number, as ``dtype``, else NULL.
 
-    The value is rounded once, from the decimal text: 16777217 becomes the
+    The value is rounded once, from its exact decimal: 16777217 becomes the
     float 16777216, and 2.345 the decimal(18,2) 2.35. One that does not fit
-    gives NULL. An exponent is accepted only as ``E``, the way large JSON
-    numbers come out of the JSON reader.
+    gives NULL. A number may have an exponent, a string may not.
     """
+    text = F.to_json(_as_column(value))
+    accepted = text.rlike(r'^("[+-]?[0-9]+(\.[0-9]+)?"|-?[0-9].*)\z')
+    return _in_range(F.when(accepted, F.translate(text, '"', "").try_cast(dtype)), dtype)
+
+
+def decimal_text_to(text: Column | str, dtype: T.DataType | str) -> Column:
+    """A text holding only a signed decimal number as ``dtype``, rounded once, else NULL."""
     text = _as_column(text)
-    pattern = r"^[+-]?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
-    return F.when(text.rlike(pattern), text.try_cast(dtype))
+    return _in_range(F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast(dtype)), dtype)
 
 
 def decimal_text_to_float(text: Column | str) -> Column:

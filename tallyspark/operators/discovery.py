@@ -8,7 +8,7 @@ and one per key reaches the driver, however long the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from tallyspark.functions.jsontext import (
     JSON_INTEGER_PATTERN,
     JSON_NUMBER_PATTERN,
     STRICT_JSON_OPTIONS,
+    allow_repeated_keys,
 )
 from tallyspark.operators.normalize import normalize_json
 
@@ -76,6 +77,7 @@ def json_keys(df: DataFrame, column: str) -> DataFrame:
     Each cell is parsed once; a key that a cell repeats gives a row each time,
     and cells that are not one strict JSON object give none.
     """
+    allow_repeated_keys(df.sparkSession)
     return df.select(F.explode(single_object_map(F.col(column))).alias("key", "value"))
 
 
@@ -135,17 +137,19 @@ def _values_at(df: DataFrame, column: str, paths: Sequence[Sequence[str]]) -> Da
     return reduce(DataFrame.unionByName, found)
 
 
-def normalize_discovered(df: DataFrame, column: str = "data") -> DataFrame:
+def normalize_discovered(df: DataFrame, column: str = "data", as_variant: Collection[str] = ()) -> DataFrame:
     """Replace a JSON text column by the columns that its cells are found to hold.
 
     A key that holds objects in some rows and other values in others keeps
-    the other values in a column of its own.
+    the other values in a column of its own. The columns ``as_variant`` are
+    left as VARIANT, for a cast that needs their exact numbers.
     """
     columns = discover_json_columns(df, column)
     parents = {path[:n] for _, _, path in columns for n in range(1, len(path))}
     tree: dict = {}
-    for _, kind, path in columns:
+    for name, kind, path in columns:
         if path not in parents:
+            kind = "variant" if name in as_variant else kind
             level = tree
             for key in path[:-1]:
                 level = level.setdefault(key, {})
@@ -178,7 +182,7 @@ def scalar_types(df: DataFrame, keep_text: Sequence[str] = (), null_literal: boo
     """The type each column gets from the JSON scalars its text cells hold.
 
     A text column becomes bigint when every non-NULL cell is a JSON integer
-    literal, double when every cell is a JSON number and not all are
+    literal (but stays text if one has more than 64 bits), double when every cell is a JSON number and not all are
     integers, boolean when every cell is true or false, else it stays
     string; a column with no non-NULL cell stays string, and so do those
     named in ``keep_text``, such as ids made of digits. With ``null_literal``
@@ -195,6 +199,7 @@ def scalar_types(df: DataFrame, keep_text: Sequence[str] = (), null_literal: boo
             F.count_if(present & c.rlike(JSON_INTEGER_PATTERN)).alias(f"i{i}"),
             F.count_if(present & c.rlike(JSON_NUMBER_PATTERN)).alias(f"d{i}"),
             F.count_if(present & c.rlike(JSON_BOOLEAN_PATTERN)).alias(f"b{i}"),
+            F.count_if(present & c.rlike(JSON_INTEGER_PATTERN) & c.try_cast("bigint").isNull()).alias(f"w{i}"),
         ]
     counts = df.agg(*aggs).first() if aggs else None
     types: dict[str, str] = {}
@@ -203,8 +208,8 @@ def scalar_types(df: DataFrame, keep_text: Sequence[str] = (), null_literal: boo
             types[field.name] = field.dataType.simpleString()
             continue
         i = text_cols.index(field.name)
-        n, ints, nums, bools = (counts[f"{k}{i}"] for k in "nidb")
-        if n == 0:
+        n, ints, nums, bools, wide = (counts[f"{k}{i}"] for k in "nidbw")
+        if n == 0 or wide:
             types[field.name] = "string"
         elif ints == n:
             types[field.name] = "bigint"

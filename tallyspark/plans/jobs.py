@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.timetext import to_utc_datetime
@@ -41,6 +41,9 @@ from tallyspark.sources.jdbc import read_jdbc, write_jdbc
 STAGED_NAMES = {LEDGER: "transaction", ACCOUNTS: "user", ANALYTICS: "analytics"}
 PROFILE_TABLE = "public.etl_data"
 
+# Marks malformed cells while a feed is staged; not written.
+MALFORMED = "_malformed"
+
 
 @dataclass(frozen=True)
 class ExtractResult:
@@ -53,12 +56,27 @@ def staged_path(folder: str, staged: str) -> str:
     return f"{folder.rstrip('/')}/{staged}.parquet"
 
 
-def _stage(feed: str, raw: DataFrame) -> DataFrame:
-    if feed == LEDGER:
-        return staging.stage_ledger(raw)
-    if feed == ACCOUNTS:
-        return staging.stage_accounts(raw)
-    return staging.stage_analytics(raw)
+def write_staged(feed: str, raw: DataFrame, path: str, malformed_path: str | None = None) -> int:
+    """Write a raw feed's staged table, and its rows with a malformed JSON cell beside it; the number of rows.
+
+    Rows and malformed cells are counted while the table is written, and only
+    a feed that has malformed cells is read again for them.
+    """
+    if feed not in DATA_SCHEMAS:
+        return _write_counted(staging.stage_analytics(raw), path, F.lit(False))[0]
+    stage = staging.stage_ledger if feed == LEDGER else staging.stage_accounts
+    staged = stage(raw, bad_data=MALFORMED)
+    rows, malformed = _write_counted(staged, path, F.col(MALFORMED).isNotNull(), MALFORMED)
+    found = malformed_rows(raw, "data") if malformed else raw.sparkSession.createDataFrame([], raw.schema)
+    replace_parquet(found.withColumnRenamed("data", "bad_data"), malformed_path)
+    return rows
+
+
+def _write_counted(table: DataFrame, path: str, malformed: Column, *unwritten: str) -> tuple[int, int]:
+    counts = Observation()
+    counted = table.observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(malformed).alias("malformed"))
+    replace_parquet(counted.drop(*unwritten), path)
+    return counts.get["rows"], counts.get["malformed"]
 
 
 def read_csv_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -78,21 +96,14 @@ def extract(
     CSV exports.
 
     Malformed JSON cells are written, raw, to ``quarantine_<feed>.parquet``
-    beside the staged tables, and the job carries on. Row counts come from
-    the written files' footers, not from another pass over the data.
+    beside the staged tables, and the job carries on.
     """
     paths, rows = {}, {}
     for feed, staged in STAGED_NAMES.items():
         raw = read(spark, feeds_folder, feed)
         path = staged_path(out_folder, staged)
-        replace_parquet(_stage(feed, raw), path)
-        if feed in DATA_SCHEMAS:
-            bad = malformed_rows(raw, "data").withColumnRenamed(
-                "data", "bad_data"
-            )
-            replace_parquet(bad, staged_path(out_folder, f"quarantine_{feed}"))
+        rows[staged] = write_staged(feed, raw, path, staged_path(out_folder, f"quarantine_{feed}"))
         paths[staged] = path
-        rows[staged] = read_parquet(spark, path).count()
     return ExtractResult(out_folder, paths, rows)
 
 
@@ -119,7 +130,7 @@ def extract_discovered(
         typed = apply_scalar_types(raw, scalar_types(raw, keep_text=[*keep_text, *casts, "data"]))
         if "data" in raw.columns:
             replace_parquet(malformed_rows(raw, "data"), staged_path(out_folder, f"quarantine_{staged}"))
-            typed = normalize_discovered(typed, "data")
+            typed = normalize_discovered(typed, "data", as_variant=casts)
         typed = cast_columns(typed, {name: kind for name, kind in casts.items() if name in typed.columns})
         typed = drop_columns(rename_columns(typed, renames or {}), drops)
         path = staged_path(out_folder, staged)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsontext import decimal_text_to, number_as_written
+from tallyspark.functions.jsontext import json_number_to, text_as_written
 from tallyspark.functions.timetext import parse_feed_time
 from tallyspark.operators.normalize import find_text_parents, normalize_json
 from tallyspark.sources.feeds import ACCOUNT_DATA_SCHEMA, LEDGER_DATA_SCHEMA
@@ -35,23 +35,16 @@ ENTRY_FIELDS = ("data_user_id", "data_amount", "data_transaction_type")
 CELL = "_cell"
 
 
-def decode_ledger(
-    raw: DataFrame,
-    leaves: Sequence[str] | None = None,
-    bad_data: str | None = None,
-    amount_text: bool = True,
-) -> DataFrame:
+def decode_ledger(raw: DataFrame, leaves: Sequence[str] | None = None) -> DataFrame:
     """Ledger rows with ``data`` decoded to flat columns; amount stays text.
 
-    With ``amount_text`` the amount is a JSON number as the cell writes it
-    (``2739``, ``1234.50``) or the content of a JSON string (``12.50``);
-    without it, the parser's own text of the number.
+    The amount is a JSON number as the cell writes it (``2739``, ``1234.50``)
+    or the content of a JSON string (``12.50``).
     """
-    if not amount_text or (leaves is not None and "data_amount" not in leaves):
-        return normalize_json(raw, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
-    kept = raw.withColumn(CELL, F.col("data"))
-    out = normalize_json(kept, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
-    return out.withColumn("data_amount", number_as_written("data_amount", CELL, "amount")).drop(CELL)
+    if leaves is not None and "data_amount" not in leaves:
+        return normalize_json(raw, "data", LEDGER_DATA_SCHEMA, leaves=leaves)
+    out = normalize_json(raw.withColumn(CELL, F.col("data")), "data", LEDGER_DATA_SCHEMA, leaves=leaves)
+    return out.withColumn("data_amount", text_as_written("data_amount", CELL, "amount")).drop(CELL)
 
 
 def stage_ledger(
@@ -68,10 +61,10 @@ def stage_ledger(
     ``leaves`` limits decoding to the named ``data_`` columns, which keeps the
     JSON reader from materialising fields a query does not use.
     """
-    out = decode_ledger(raw, leaves=leaves, bad_data=bad_data, amount_text=False)
+    out = normalize_json(raw, "data", LEDGER_DATA_SCHEMA, leaves=leaves, bad_data=bad_data)
     out = out.withColumn("timestamp", parse_feed_time("timestamp"))
     if "data_amount" in out.columns:
-        out = out.withColumn("data_amount", decimal_text_to("data_amount", amount_type))
+        out = out.withColumn("data_amount", json_number_to("data_amount", amount_type))
     return out
 
 

@@ -8,6 +8,7 @@ Each run takes a fresh sub-folder, so nothing written earlier is removed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,9 +63,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """The folder whose tables ``job`` replaces each time it runs in this application."""
-    return f"{shared_root(spark)}/tallyspark/{job}/current"
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder whose tables ``job`` replaces each time it runs over the input folder ``source``."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tallyspark/{job}/{name}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

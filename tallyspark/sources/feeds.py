@@ -48,15 +48,15 @@ _SECONDS = T.StructType(
 )
 _POINT = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
 
-# Keys of a ledger entry. ``amount`` is read as text because the app writes it
-# either as a JSON number or as a number inside a JSON string.
 # The JSON text that a ledger entry's ``meta`` may hold.
 META_SCHEMA = T.StructType([T.StructField("sync", T.StringType()), T.StructField("retries", T.LongType())])
 
+# Keys of a ledger entry. The app writes ``amount`` as a JSON number or as text,
+# and a VARIANT keeps which it was and the exact decimal.
 LEDGER_DATA_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
-        T.StructField("amount", T.StringType()),
+        T.StructField("amount", T.VariantType()),
         T.StructField("transaction_type", T.StringType()),
         T.StructField(
             "customer",

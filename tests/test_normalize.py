@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.jsontext import decode_object, decimal_text_to_float
+from tallyspark.functions.jsontext import decimal_text_to_float, decode_object, json_number_to
 from tallyspark.functions.timetext import parse_feed_time
 from tallyspark.operators import discovery as disc
 from tallyspark.operators.normalize import find_text_parents, flat_leaves, normalize_json
@@ -71,7 +71,11 @@ def test_amount_text_to_float(spark):
     values = ["12.5", "1,250", "16777217", "-3", "Rs 500", "1.74621035E7", None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(decimal_text_to_float("t")).collect()]
-    assert got == [12.5, None, 16777216.0, -3.0, None, 17462104.0, None]
+    # As text an exponent is no decimal number; a JSON number may have one.
+    assert got == [12.5, None, 16777216.0, -3.0, None, None, None]
+    numbers = spark.createDataFrame([('{"amount":1.74621035E7}',)], "data string")
+    decoded = decode_object("data", T.StructType([T.StructField("amount", T.VariantType())]))
+    assert numbers.select(json_number_to(decoded["amount"], "float")).first()[0] == 17462104.0
 
 
 def test_feed_times(spark):
