@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.shared import written
 
+#: How many tasks the links of one node are dealt to.
+SHARES = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a``, ``b``: non-NULL integers).
@@ -37,11 +40,21 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour (or itself)."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return _joined(both.filter("b > a"), smallest).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(smallest, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = _joined(links, smallest).filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def _joined(links: DataFrame, smallest: DataFrame) -> DataFrame:
+    """``links`` with the row of ``smallest`` for ``a``.
+
+    A node may have a third of all links. They are dealt to ``SHARES`` tasks,
+    each of which gets a copy of the node's one row.
+    """
+    copies = smallest.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    return links.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES).cast("long"))).join(copies, ["a", "share"]).drop("share")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import text_digest, text_slices, without, written
+from tallyspark.llm.shared import text_slices, written
 
 WINDOW = 10
 #: Benchmark text searched for in one pass over the documents, in bytes.
@@ -222,8 +222,27 @@ def _joined_spans(spans):
     return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), step)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark window."""
-    texts = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
-    found = benchmark_hits(texts, benchmark, "digest", "text")
-    return without(docs, [text_digest(docs[text_col])], found.filter(F.size("spans") > 0).select("doc_id"))
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark window.
+
+    Rows are searched one by one where they are, so no text moves. NULL and
+    word-less texts hold no window and stay. An empty table stays empty, and
+    an empty benchmark leaves all rows.
+    """
+    blocks = _blocks(benchmark.select(F.col(item_col).cast("string"), F.encode(F.col(item_text_col).cast("string"), "UTF-8")))
+    for number, block in enumerate(blocks):
+        # One search at a time, so that a worker holds the tables of one block.
+        docs = _clean(written(docs, "decontamination-input") if number else docs, block, text_col)
+    return docs
+
+
+def _clean(docs: DataFrame, items: list[tuple[str | None, bytes]], text_col: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = BenchmarkIndex(items)
+        for batch in batches:
+            for start, end in text_slices(batch, text_col):
+                part = batch.slice(start, end - start)
+                _, spans, _ = index.search([t or b"" for t in part.column(text_col).cast(pa.large_binary()).to_pylist()])
+                yield part.filter(pa.array([not spans.get(i) for i in range(part.num_rows)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

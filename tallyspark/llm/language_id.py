@@ -13,10 +13,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import text_digest, without
 
 #: N-grams in a profile, of a language or a document.
 PROFILE_SIZE = 400
@@ -150,15 +150,23 @@ def _judged(docs: DataFrame, profiles: dict[str, list[int]], id_col: str, text_c
     return source.mapInArrow(judged, f"doc_id {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def with_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose text has a language; the rest (no text, no letters) go.
 
-    Where no row has a language to learn from, none can be told and all stay.
+    A row that names no language gets the one identified. Where no row has a
+    language to learn from, none can be told and all stay as they are. Rows are
+    judged one by one where they are; an empty table stays empty.
     """
     profiles = learn_profiles(docs, id_col, text_col, lang_col)
     if not profiles:
         return docs
-    # Only the text decides, so rows are told apart by it.
-    texts = docs.select(text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
-    found = _judged(texts, profiles, "digest", "text")
-    return without(docs, [text_digest(docs[text_col])], found.filter(F.col("lang_pred") == UNKNOWN).select("doc_id"))
+    place = docs.columns.index(lang_col)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages = Profiles(profiles)
+        for batch in batches:
+            found = pa.array([languages.nearest(text.as_py())[0] for text in batch.column(text_col)], pa.string())
+            named = pc.coalesce(batch.column(lang_col), found)
+            yield batch.set_column(place, lang_col, named).filter(pc.not_equal(found, UNKNOWN))
+
+    return docs.mapInArrow(known, docs.schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +13,8 @@ from tallyspark.session import run_folder
 
 #: Items that :func:`collected` handles before it adds their results to the rest.
 PART = 256
+#: The longest bitmap of row hashes that is sent to every executor, in bits (64 MB).
+MOST_MARKS = 1 << 29
 
 
 def written(frame: DataFrame, job: str) -> DataFrame:
@@ -32,39 +33,44 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def without(docs: DataFrame, keys: list[Column], dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``keys`` are not a row of ``dropped``; NULLs are equal.
-
-    The keys must settle the verdict: an id alone does not, as rows may have
-    none or share one. They are written first, so that Spark knows their size:
-    it sends a short list to every executor instead of moving the texts, and
-    joins a long one by key.
-    """
-    dropped = written(dropped.toDF(*[f"dropped_{i}" for i in range(len(keys))]).distinct(), "dropped-keys")
-    return docs.join(dropped, _same(keys, dropped), "left_anti")
-
-
 def only_kept(docs: DataFrame, id_col: str, text_col: str, digest: Column, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``found`` (``doc_id, digest, kept`` per row) keeps.
 
-    Of rows to keep that share id and digest, the one with the smallest text stays.
+    An id alone does not settle a verdict, as rows may have none or share one,
+    so rows are told apart by id and digest; NULLs are equal. Of rows to keep
+    that share both, the one with the smallest text stays.
+
+    Texts are long and verdicts short, so texts should not move. Every executor
+    gets a bitmap of hashes, in which each listed row sets a bit. A row whose
+    bit is not set is not listed and stays where it is; only the others are
+    joined to the list by key.
     """
-    keys = [docs[id_col], digest]
-    groups = found.groupBy("doc_id", "digest", "kept").agg(F.count("*").alias("n")).filter("n > 1 OR NOT kept")
-    groups = written(groups, "row-verdicts")
-    left = without(docs, keys, groups.filter("NOT kept").select("doc_id", "digest"))
-    repeated = written(groups.filter("kept").select("doc_id", "digest"), "repeated-rows")
-    if repeated.isEmpty():
+    listed = found.groupBy("doc_id", "digest").agg(F.count("*").alias("n"), F.max("kept").alias("kept")).filter("n > 1 OR NOT kept")
+    listed = written(listed.select(F.col("doc_id").alias("listed_id"), F.col("digest").alias("listed_digest"), "n", "kept"), "row-verdicts")
+    count = listed.count()
+    if not count:
+        return docs
+    bits = min(MOST_MARKS, 1 << (16 * count).bit_length())
+    place = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(bits)) + 1
+    marks = listed.select(place("listed_id", "listed_digest").alias("place"))
+    marks = marks.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    marks = F.broadcast(written(marks, "row-marks"))
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), digest.alias("digest"))
+    rows = rows.withColumn("place", place("id", "digest")).join(marks, F.bitmap_bucket_number("place") == F.col("bucket"), "left")
+    at = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+
+    same = F.col("id").eqNullSafe(F.col("listed_id")) & F.col("digest").eqNullSafe(F.col("listed_digest"))
+    # A fixed kind of join, so that the plan is the same at every size.
+    judged = rows.filter(is_marked).select("row", "id", "digest").join(listed.hint("merge"), same, "left")
+    left = rows.filter(~is_marked).select("row.*").unionByName(judged.filter("n IS NULL").select("row.*"))
+    if listed.filter("kept").isEmpty():
         return left
-    row = F.struct(*[docs[c] for c in docs.columns])
-    copies = docs.join(repeated, _same(keys, repeated)).select(row.alias("row"), repeated["doc_id"].alias("id"), repeated["digest"].alias("digest"))
     # A NULL to order by would lose the row.
-    one = copies.groupBy("id", "digest").agg(F.min_by("row", F.coalesce(F.col("row")[text_col], F.lit(""))).alias("row"))
-    return left.join(repeated, _same(keys, repeated), "left_anti").unionByName(one.select("row.*"))
-
-
-def _same(keys: list[Column], other: DataFrame) -> Column:
-    return reduce(Column.__and__, [key.eqNullSafe(other[c]) for key, c in zip(keys, other.columns)])
+    one = F.min_by("row", F.coalesce(F.col("row")[text_col], F.lit(""))).alias("row")
+    return left.unionByName(judged.filter("kept").groupBy("id", "digest").agg(one).select("row.*"))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
