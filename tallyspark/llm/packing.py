@@ -3,7 +3,8 @@
 Documents keep their order: each partition's tokens form one stream, which is
 cut into sequences of at most ``size`` tokens. The cuts are chosen by dynamic
 programming among document and sentence ends, so that padding plus a penalty
-for each document cut in two is smallest. The best earlier cut within reach is
+for each document cut in two is smallest. Sequences are padded to ``size``,
+but for those whose length is a power of two. The best earlier cut within reach is
 kept by a monotone queue, so the work grows with the number of sentences.
 """
 
@@ -32,11 +33,15 @@ PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id l
 def best_cuts(places: np.ndarray, penalties: np.ndarray, size: int, final: bool) -> list[int]:
     """The places to cut at, ascending, so that no sequence is longer than ``size``.
 
+    A sequence costs its padding up to ``size``, or nothing if its length is a
+    power of two, and the penalty of the place where it ends. The queue finds
+    the best start by padding; starts a power of two away are tried besides.
     ``places`` are ascending positions after 0 where a cut is allowed, at most
     ``size`` apart. With ``final`` the last place is cut; otherwise the best
     cut within ``size`` of it ends the list.
     """
     spots, costs = [0, *places.tolist()], [0, *penalties.tolist()]
+    starts, first = _unpadded(np.array(spots), size)
     total, before = [0] * len(spots), [0] * len(spots)
     queue: deque[int] = deque([0])  # ascending in total + place
     value = [0] * len(spots)
@@ -47,6 +52,9 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, size: int, final: bool)
         best = queue[0]
         before[j] = best
         total[j] = value[best] + size - place + costs[j]
+        for i in starts[first[j] : first[j + 1]]:
+            if total[i] + costs[j] < total[j]:
+                before[j], total[j] = i, total[i] + costs[j]
         value[j] = total[j] + place
         while queue and value[queue[-1]] >= value[j]:
             queue.pop()
@@ -61,6 +69,18 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, size: int, final: bool)
     return cuts[::-1]
 
 
+def _unpadded(spots: np.ndarray, size: int) -> tuple[list[int], list[int]]:
+    """The earlier spots a power of two before each spot, one spot after another, and where each spot's begin."""
+    pairs = []
+    for length in (1 << k for k in reversed(range(size.bit_length()))):
+        at = np.searchsorted(spots, spots - length)
+        found = np.flatnonzero(spots[at] == spots - length)
+        pairs.append(np.stack((found, at[found])))
+    ends, starts = np.concatenate(pairs, axis=1)
+    order = np.argsort(ends, kind="stable")  # longer sequences first
+    return starts[order].tolist(), np.searchsorted(ends[order], np.arange(len(spots) + 1)).tolist()
+
+
 class Packer:
     """Cuts one stream of documents into sequences and lists their pieces."""
 

@@ -41,14 +41,19 @@ def check(found, texts, tokenizer, size):
     return sequences
 
 
+def padding(length, size):
+    return 0 if length & (length - 1) == 0 else size - length
+
+
 @pytest.mark.parametrize("size", [64, 4096])
 def test_round_trip(spark, tokenizer, size):
     texts = [*rows.odd_texts(), "it's <|endoftext|> they'll", *(rows.prose(i, 10 + i * 7, "de") for i in range(150))]
     docs = rows.with_clashing_columns(rows.documents(spark, texts), "start", "length", "sequence_id").coalesce(1)
     sequences = check(packing.pack(docs, tokenizer, 2, size).collect(), texts, tokenizer, size)
-    filled = sum(n for parts in sequences.values() for _, n in parts)
+    lengths = [sum(n for _, n in parts) for parts in sequences.values()]
     if size == 4096:
-        assert filled > 0.97 * size * (len(sequences) - 1)
+        # The last sequence has nothing to be filled with.
+        assert sum(padding(n, size) for n in lengths) < size + 0.01 * sum(lengths)
 
 
 def test_empty_table_and_repeated_rows(spark, tokenizer):
@@ -71,7 +76,12 @@ def test_cuts_are_the_cheapest():
 
         def total(cuts):
             spans = np.diff([0, *cuts])
-            return sum(6 - spans) + sum(cost[c] for c in cuts) if max(spans) <= 6 else 1e9
+            return sum(padding(int(n), 6) for n in spans) + sum(cost[c] for c in cuts) if max(spans) <= 6 else 1e9
 
         choices = [[*map(int, c), last] for n in range(9) for c in combinations(places[:-1], n)]
         assert total(packing.best_cuts(places, penalties, 6, final=True)) == min(map(total, choices))
+
+
+def test_lengths_of_a_power_of_two_need_no_padding():
+    """Documents that end at 1024, 3000 and 5000: 120 tokens of padding instead of 3192."""
+    assert packing.best_cuts(np.array([1024, 3000, 5000]), np.zeros(3, int), 4096, final=True) == [1024, 5000]
