@@ -30,6 +30,7 @@ from tallyspark.operators import transactions as tx
 from tallyspark.operators.account_history import account_history as account_periods
 from tallyspark.operators.current_ledger import current_rows
 from tallyspark.operators.current_ledger import customer_balances as balances
+from tallyspark.operators.settlement import settle_credits
 from tallyspark.plans import coverage, jobs, month_ends, quality, staging
 from tallyspark.plans import profile as prof
 from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
@@ -421,11 +422,20 @@ def ledger_current(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
+def _money_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ledger's entries with their customers and exact amounts."""
+    fields = (*staging.ENTRY_FIELDS, "data_customer_id")
+    return staging.stage_ledger(current_rows(_ledger(spark, folder)), leaves=fields, amount_type="decimal(18,2)")
+
+
 def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     """What stands open between each user and each of their customers, to the cent."""
-    fields = (*staging.ENTRY_FIELDS, "data_customer_id")
-    current = current_rows(_ledger(spark, folder))
-    return balances(staging.stage_ledger(current, leaves=fields, amount_type="decimal(18,2)"))
+    return balances(_money_entries(spark, folder))
+
+
+def credit_settlement(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF) -> DataFrame:
+    """Which of a customer's debits paid which credits, and how long what is unpaid has stood."""
+    return settle_credits(_money_entries(spark, folder), as_of)
 
 
 def account_history(spark: SparkSession, folder: str) -> DataFrame:

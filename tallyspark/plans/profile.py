@@ -84,8 +84,12 @@ def user_profile(
 
 
 def _of_all_feeds(money: DataFrame, accounts: DataFrame, events: DataFrame, as_of: AsOf) -> DataFrame:
-    users = acc.user_features(accounts, as_of)
-    devices = _known_users(dev.device_profile(events))
+    return joined_features(money, acc.user_features(accounts, as_of), dev.device_profile(events))
+
+
+def joined_features(money: DataFrame, users: DataFrame, devices: DataFrame) -> DataFrame:
+    """The profile of users who have transaction, account and device features."""
+    devices = _known_users(devices)
     return users.join(money, "user_id").join(devices, "user_id").select(*PROFILE_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyspark.session import run_folder
 from tallyspark.sources.feeds import JSON_FEED_SCHEMA
 
 
@@ -55,3 +56,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` into a new shared folder and read it back.
+
+    This computes it once and fixes what it holds, so that later steps agree
+    on it and a lost executor costs no more than the step it was in.
+    """
+    folder = run_folder(frame.sparkSession, job)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
