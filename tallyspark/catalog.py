@@ -26,6 +26,7 @@ from tallyspark.operators import accounts as acc
 from tallyspark.operators import discovery as disc
 from tallyspark.operators import projection as proj
 from tallyspark.operators import devices as dev
+from tallyspark.operators import summaries
 from tallyspark.operators import transactions as tx
 from tallyspark.operators.account_history import account_history as account_periods
 from tallyspark.operators.current_ledger import current_rows
@@ -33,6 +34,7 @@ from tallyspark.operators.current_ledger import customer_balances as balances
 from tallyspark.operators.settlement import settle_credits
 from tallyspark.plans import coverage, jobs, month_ends, quality, staging
 from tallyspark.plans import profile as prof
+from tallyspark.plans.user_tables import rows_per_user, store_by_user
 from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
 from tallyspark.streaming import jobs as streams
 from tallyspark.operators.normalize import normalize_json
@@ -417,9 +419,7 @@ def extract_discovered(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_current(spark: SparkSession, folder: str) -> DataFrame:
     """The staged ledger with one row per document, repeats and corrections settled."""
-    path = job_folder(spark, "ledger-current", folder) + "/staged"
-    replace_parquet(staging.stage_ledger(current_rows(_ledger(spark, folder))), path)
-    return read_parquet(spark, path)
+    return _replaced(spark, "ledger-current", folder, staging.stage_ledger(current_rows(_ledger(spark, folder))))
 
 
 def _money_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,6 +438,38 @@ def credit_settlement(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRAC
     return settle_credits(_money_entries(spark, folder), as_of)
 
 
+def tables_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each user has in the staged tables, which are stored by user."""
+    out = job_folder(spark, "tables-by-user", folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = {
+        "entries": (staging.stage_ledger(_ledger(spark, folder)), "data_user_id"),
+        "snapshots": (staging.stage_accounts(_accounts_raw(spark, folder)), "user_id"),
+        "events": (staging.stage_analytics(_events(spark, folder)), "user_id"),
+    }
+    return rows_per_user({name: (store_by_user(table, user, f"{out}/{name}", buckets), user) for name, (table, user) in staged.items()})
+
+
+def _replaced(spark: SparkSession, job: str, folder: str, table: DataFrame) -> DataFrame:
+    """Replace the job's table for this folder with ``table`` and read it."""
+    path = job_folder(spark, job, folder)
+    replace_parquet(table, path)
+    return read_parquet(spark, path)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many users were active in both of any two months, from a stored summary per month."""
+    entries = _entries(spark, folder).select(F.col(tx.USER).alias("user_id"), F.col(tx.TIME).alias("time"))
+    activity = entries.union(_events(spark, folder).select("user_id", parse_feed_time("event_timestamp").alias("time")))
+    return summaries.retained_users(_replaced(spark, "monthly-users", folder, summaries.monthly_users(activity)))
+
+
+def amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How credit and debit amounts are spread per month and year, from a stored summary per type and month."""
+    entries = staging.ledger_entries(current_rows(_ledger(spark, folder)))
+    return summaries.amount_quantiles(_replaced(spark, "monthly-amounts", folder, summaries.monthly_amounts(entries)))
+
+
 def account_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which account details held from when to when, per user."""
     raw = _accounts_raw(spark, folder)
