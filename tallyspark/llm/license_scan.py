@@ -1,41 +1,28 @@
-"""Licence notices in texts, by likeness to licence templates.
+"""Licence notices and texts, by likeness to licence templates.
 
-Each line is normalised to lower-case words and compared to the templates by
-the Dice coefficient of their sets of word bigrams: twice the number of shared
-bigrams over the sum of both sizes. Two sets can only be alike if their sizes
-are, so a template is compared only if its size is within those bounds.
+A text is read as lower-case words without line breaks, so a wrapped header is
+as good as one on a line. Stretches of it are compared to the templates by the
+Dice coefficient of their sets of word bigrams: twice the number of shared
+bigrams over the sum of both sizes.
+
+A stretch that is alike enough can lack only so many bigrams of a template. One
+more than that many are chosen as its anchors, so a likeness has at least one of
+them. Anchors are looked up for every pair of neighbouring words, and only
+stretches laid out around an anchor, as long as its template, are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.shared import once
+from tallyspark.llm.license_texts import TEMPLATES
+from tallyspark.llm.shared import collected, once
 
 LIKENESS = 0.8
-
-#: Notices by SPDX identifier, as they are customarily worded.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+STRETCHES = "array<struct<start:int,end:int,license:string,dice:double,notice:string,shared:int>>"
 
 
 def words(text: Column) -> Column:
@@ -44,48 +31,64 @@ def words(text: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """The set of pairs of neighbouring ``words``."""
-    following = F.slice(words, F.lit(2), F.size(words) - 1)
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    """A hash for each pair of neighbouring ``words``."""
+    return F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, likeness: float = LIKENESS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, line, license, dice, notice``: a row per line that is a licence notice.
-
-    ``line`` counts from 0. ``license`` is that of the template with the
-    highest coefficient, if it is ``likeness`` or more; ties go to the licence
-    first in the alphabet. Texts that are NULL or have no such line give no
-    rows. Repeated rows and rows without an id are scanned like any other;
-    other columns are not read. An empty table gives an empty result.
+    """``doc_id, start, end, license, dice, notice``: a row per licence notice or text.
+
+    ``start`` and ``end`` count words (end exclusive), and ``notice`` holds
+    them. ``license`` is that of the template most alike, with a coefficient
+    of ``likeness`` or more. Of stretches that overlap, the one that shares
+    most bigrams with its template stays, so a full header goes before the
+    short notice in it; ties go to the higher coefficient, then the licence
+    last in the alphabet. Texts that are NULL or have no notice give no rows.
+    Repeated rows and rows without an id are scanned like any other; other
+    columns are not read. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    known = spark.range(1).select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, t in templates or TEMPLATES])).alias("t")
-    )
-    known = known.select("t.license", _pairs("t.text").alias("pairs")).withColumn("size", F.size("pairs"))
-    listed = [r.asDict() for r in known.filter("size > 0").collect()]
-    if not listed:
-        listed = [{"license": "", "pairs": [], "size": 0}]
-    table = F.array(*[F.struct(F.lit(r["license"]).alias("license"), F.lit(r["pairs"]).alias("pairs"), F.lit(r["size"]).alias("size")) for r in listed])
-    # Sets of sizes a and b share at most the smaller one, so a coefficient of d needs a >= b * d / (2 - d).
-    bound = likeness / (2 - likeness)
-    least, most = min(r["size"] for r in listed) * bound, max(r["size"] for r in listed) / bound
-
-    def best(pairs: Column) -> Column:
-        """The nearest template as (minus the coefficient, licence)."""
-        size = F.size(pairs)
-        near = F.filter(table, lambda t: (t["size"] >= size * bound) & (size >= t["size"] * bound))
-        dice = lambda t: 2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (size + t["size"])
-        scored = F.transform(near, lambda t: F.struct((-dice(t)).alias("distance"), t["license"].alias("license")))
-        return F.when(size.between(least, most), F.array_min(scored))
-
-    score = once(words(F.col("notice")), lambda w: F.when(F.size(w) > least, once(bigrams(w), best)))
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), r"\r?\n", -1)).alias("line", "notice"))
-    # As rows of an array, scores are computed before and not again for the filter.
-    found = lines.select("*", F.explode(F.filter(F.array(score), lambda s: s["distance"] <= -likeness)).alias("best"))
-    return found.select("doc_id", "line", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("dice"), "notice")
-
-
-def _pairs(column: str) -> Column:
-    return bigrams(words(F.col(column)))
+    anchors = _anchors(docs.sparkSession, templates or TEMPLATES, likeness)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), words(F.col(text_col)).alias("words"))
+    pairs = texts.filter(F.size("words") > 1).select("doc_id", "row", "words", F.posexplode(bigrams(F.col("words"))).alias("at", "pair"))
+    # A few rows per template.
+    near = pairs.join(F.broadcast(anchors), "pair")
+    first = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    length = F.col("length") + F.least(F.col("at") - F.col("offset"), F.lit(0))
+    near = near.select("doc_id", "row", "license", "pairs", first.alias("start"), F.slice("words", first + 1, length).alias("notice"))
+
+    def likeness_of(found: Column) -> Column:
+        shared = F.size(F.array_intersect(found, F.col("pairs")))
+        return F.struct(shared.alias("shared"), (2.0 * shared / (F.size(found) + F.size("pairs"))).alias("dice"))
+
+    scored = near.select("*", F.explode(F.array(once(F.array_distinct(bigrams(F.col("notice"))), likeness_of))).alias("score"))
+    stretch = F.struct("start", (F.col("start") + F.size("notice")).alias("end"), "license", "score.dice", F.array_join("notice", " ").alias("notice"), "score.shared")
+    scored = scored.filter(F.col("score.dice") >= likeness).select("doc_id", "row", stretch.alias("stretch"))
+    best = scored.groupBy("doc_id", "row").agg(F.sort_array(F.collect_set("stretch")).alias("stretches"))
+    return best.select("doc_id", F.explode(_apart(F.col("stretches"))).alias("found")).select("doc_id", "found.*").drop("shared")
+
+
+def _anchors(spark: SparkSession, templates: list[tuple[str, str]], likeness: float) -> DataFrame:
+    """``pair, license, offset, length, pairs``: the anchors of every template, with their place in it."""
+    known = spark.createDataFrame([(name, text) for name, text in templates], "license string, text string").withColumn("words", words(F.col("text")))
+    rows = []
+    for t in known.select("license", "words", bigrams(F.col("words")).alias("pairs")).filter("size(pairs) > 0").collect():
+        places = {pair: i for i, pair in reversed(list(enumerate(t.pairs)))}
+        # Sets of sizes a and b share at most a, so a coefficient of d needs b * d / (2 - d) shared bigrams.
+        missing = len(places) - ceil(len(places) * likeness / (2 - likeness) - 1e-9)
+        # Long words are rare elsewhere.
+        rarest = sorted(places, key=lambda pair: (-len(t.words[places[pair]]) - len(t.words[places[pair] + 1]), places[pair]))
+        rows += [(pair, t.license, places[pair], len(t.words), list(places)) for pair in rarest[: missing + 1]]
+    return spark.createDataFrame(rows, "pair long, license string, offset int, length int, pairs array<long>")
+
+
+def _apart(stretches: Column) -> Column:
+    """The best of ``stretches``, which are sorted by start, without those that overlap a better neighbour."""
+    rank = lambda s: F.struct(s["shared"], s["dice"], s["license"])
+    none = F.array().cast(STRETCHES)
+
+    def step(held: Column, following: Column) -> tuple[Column, Column]:
+        apart = following["start"] >= held["end"]
+        better = F.when(apart | (rank(following) > rank(held)), following).otherwise(held)
+        return better, F.when(apart, F.array(held)).otherwise(none)
+
+    return collected(stretches, F.get(stretches, F.lit(0)), step, STRETCHES, lambda held, found: F.concat(found, F.array(held)))
