@@ -1,9 +1,9 @@
 """Exact deduplication by a tree merge of digest runs.
 
-Every partition of the input yields one run of text digests. Runs are merged
-in rounds: in each, ``FAN_IN`` neighbouring runs exchange their entries by
-digest and keep, per digest, the smallest document id and the number of
-documents behind it. A text that a third of all documents share is one entry
+Every partition of the input yields one sorted run of text digests. Runs are
+merged in rounds: in each, ``FAN_IN`` neighbouring runs exchange their entries
+by ranges of digests and keep, per digest, the smallest document id and the
+number of documents behind it. A text that a third of all documents share is one entry
 per run after the first round, so no task ever meets its whole group.
 
 Two texts count as equal when SHA-256, XXH64 and the byte length of their
@@ -13,6 +13,8 @@ kept for a group verified by two independent digests.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +63,31 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def _merged(digests: DataFrame) -> DataFrame:
-    """The entries of all runs merged round by round into one per text."""
+def merge_rounds(digests: DataFrame) -> Iterator[DataFrame]:
+    """The entries after each round, ``run, digest, check, n_bytes, keep_id, group_size``, until one run is left.
+
+    Every run is stored in the order of its digests. In round r a run whose
+    number is a multiple of ``FAN_IN ** r`` takes over the runs up to the next
+    such number, as in a binomial tree, and merges them with its own.
+    """
     runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
-    entries = digests.groupBy(*TEXT_KEY, "run").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    while runs > 1:
-        entries = entries.groupBy(*TEXT_KEY, F.floor(F.col("run") / FAN_IN).cast("int").alias("run")).agg(
-            F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-        )
-        runs = -(-runs // FAN_IN)
-    return entries.drop("run")
+    entries, reach = digests.withColumnRenamed("doc_id", "keep_id").withColumn("group_size", F.lit(1).cast("long")), 1
+    while True:
+        taken = entries.withColumn("run", (F.col("run") - F.col("run") % reach).cast("int"))
+        # A range of digests of all runs to merge meets in one task; each run brings a text once.
+        merged = taken.repartitionByRange("run", "digest").groupBy("run", *TEXT_KEY)
+        merged = merged.agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        entries = written(merged.sortWithinPartitions("run", "digest"), "digest-runs")
+        yield entries
+        if reach >= runs:
+            return
+        reach *= FAN_IN
+
+
+def _merged(digests: DataFrame) -> DataFrame:
+    """One entry per text."""
+    *_, last = merge_rounds(digests)
+    return last.drop("run")
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tallyspark.llm import exact_dedup
 from tests.llm import rows
 
@@ -45,3 +47,20 @@ def test_one_document_of_each_text_stays(spark):
     kept = exact_dedup.without_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
+
+
+def test_runs_stay_sorted_and_merge_in_binomial_order(spark):
+    """In file order, each run's digests ascend after every round; runs 0 to 39 become 0, 16, 32, then 0."""
+    digest = F.unhex(F.sha2((F.col("id") % 90).cast("string"), 256))
+    table = spark.range(400).select(
+        F.col("id").alias("doc_id"), digest.alias("digest"), (F.col("id") % 90).alias("check"), F.lit(1).alias("n_bytes"), (F.col("id") % 40).cast("int").alias("run")
+    )
+    numbers = []
+    for entries in exact_dedup.merge_rounds(table):
+        placed = entries.select("*", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("place")).collect()
+        placed.sort(key=lambda r: (r.file.rsplit("/", 1)[1], r.place))
+        assert [(r.run, bytes(r.digest)) for r in placed] == sorted({(r.run, bytes(r.digest)) for r in placed})
+        assert sum(r.group_size for r in placed) == 400
+        numbers.append(sorted({r.run for r in placed}))
+    assert numbers == [list(range(40)), [0, 16, 32], [0]]
+    assert {(r.check, r.keep_id, r.group_size) for r in placed} == {(i, i, 5 if i < 40 else 4) for i in range(90)}
