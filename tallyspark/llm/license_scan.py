@@ -13,8 +13,6 @@ stretches laid out around an anchor, as long as its template, are compared.
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,16 +67,22 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
 
 def _anchors(spark: SparkSession, templates: list[tuple[str, str]], likeness: float) -> DataFrame:
     """``pair, license, offset, length, pairs``: the anchors of every template, with their place in it."""
-    known = spark.createDataFrame([(name, text) for name, text in templates], "license string, text string").withColumn("words", words(F.col("text")))
-    rows = []
-    for t in known.select("license", "words", bigrams(F.col("words")).alias("pairs")).filter("size(pairs) > 0").collect():
-        places = {pair: i for i, pair in reversed(list(enumerate(t.pairs)))}
-        # Sets of sizes a and b share at most a, so a coefficient of d needs b * d / (2 - d) shared bigrams.
-        missing = len(places) - ceil(len(places) * likeness / (2 - likeness) - 1e-9)
-        # Long words are rare elsewhere.
-        rarest = sorted(places, key=lambda pair: (-len(t.words[places[pair]]) - len(t.words[places[pair] + 1]), places[pair]))
-        rows += [(pair, t.license, places[pair], len(t.words), list(places)) for pair in rarest[: missing + 1]]
-    return spark.createDataFrame(rows, "pair long, license string, offset int, length int, pairs array<long>")
+    listed = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates])
+    known = spark.range(1).select(F.explode(listed).alias("t")).select("t.license", words(F.col("t.text")).alias("words"))
+    known = known.filter("size(words) > 1").select("license", "words", bigrams(F.col("words")).alias("all"))
+    known = known.select("license", "words", "all", F.array_distinct("all").alias("pairs"))
+    # Sets of sizes a and b share at most a, so a coefficient of d needs b * d / (2 - d) shared bigrams.
+    missing = F.size("pairs") - F.ceil(F.size("pairs") * (likeness / (2 - likeness)) - 1e-9)
+
+    def placed(pair: Column) -> Column:
+        offset = (F.array_position("all", pair) - 1).cast("int")
+        # Long words are rare elsewhere, so they come first.
+        letters = F.length(F.get("words", offset)) + F.length(F.get("words", offset + 1))
+        return F.struct((-letters).alias("rarity"), offset.alias("offset"), pair.alias("pair"))
+
+    rarest = F.slice(F.sort_array(F.transform("pairs", placed)), F.lit(1), (missing + 1).cast("int"))
+    anchors = known.select("license", F.size("words").alias("length"), "pairs", F.explode(rarest).alias("anchor"))
+    return anchors.select("anchor.pair", "license", "anchor.offset", "length", "pairs")
 
 
 def _apart(stretches: Column) -> Column:
