@@ -111,15 +111,27 @@ def text_as_written(value: Column | str, text: Column | str, key: str) -> Column
     value = _as_column(value)
     number = rf'"{key}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
     written = F.regexp_extract_all(_as_column(text), F.lit(number), F.lit(1))
-    same = F.filter(written, lambda w: w.try_cast("double") == variant_text(value).try_cast("double"))
-    is_number = F.to_json(value).rlike("^-?[0-9]")
-    return F.when(is_number, F.coalesce(F.get(same, F.lit(0)), variant_text(value))).otherwise(variant_text(value))
+
+    def text_of(read: Column) -> Column:
+        same = F.filter(written, lambda w: w.try_cast("double") == read["text"].try_cast("double"))
+        return F.when(read["is_number"], F.coalesce(F.get(same, F.lit(0)), read["text"])).otherwise(read["text"])
+
+    # As an element of an array the value is read once, though it is named often.
+    read = F.struct(variant_text(value).alias("text"), F.to_json(value).rlike("^-?[0-9]").alias("is_number"))
+    return F.get(F.transform(F.array(read), text_of), F.lit(0))
+
+
+# In the JSON text of a value: a signed decimal number inside quotes, or a number of any form.
+_ACCEPTED_NUMBER = r'(?<=^")[+-]?[0-9]+(\.[0-9]+)?(?="\z)|^-?[0-9].*\z'
 
 
 def _in_range(number: Column, dtype: T.DataType | str) -> Column:
     """``number`` unless it is too large for its type; decimals are NULL then already."""
     name = dtype if isinstance(dtype, str) else dtype.simpleString()
-    return F.when(F.abs(number) < float("inf"), number) if name in ("float", "double") else number
+    if name not in ("float", "double"):
+        return number
+    # As an element of an array the number is computed once, though it is named twice.
+    return F.get(F.filter(F.array(number), lambda n: F.abs(n) < float("inf")), F.lit(0))
 
 
 def json_number_to(value: Column | str, dtype: T.DataType | str) -> Column:
@@ -129,9 +141,9 @@ def json_number_to(value: Column | str, dtype: T.DataType | str) -> Column:
     float 16777216, and 2.345 the decimal(18,2) 2.35. One that does not fit
     gives NULL. A number may have an exponent, a string may not.
     """
-    text = F.to_json(_as_column(value))
-    accepted = text.rlike(r'^("[+-]?[0-9]+(\.[0-9]+)?"|-?[0-9].*)\z')
-    return _in_range(F.when(accepted, F.translate(text, '"', "").try_cast(dtype)), dtype)
+    # Other values give an empty text, which no type takes.
+    text = F.regexp_extract(F.to_json(_as_column(value)), _ACCEPTED_NUMBER, 0)
+    return _in_range(text.try_cast(dtype), dtype)
 
 
 def decimal_text_to(text: Column | str, dtype: T.DataType | str) -> Column:
