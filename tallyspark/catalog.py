@@ -12,6 +12,8 @@ midnight that closes the extract, so their results are repeatable; pass
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ from tallyspark.operators import transactions as tx
 from tallyspark.operators.account_history import account_history as account_periods
 from tallyspark.operators.current_ledger import current_rows
 from tallyspark.operators.current_ledger import customer_balances as balances
+from tallyspark.operators.entry_context import entries_in_context
 from tallyspark.operators.settlement import settle_credits
+from tallyspark.operators.turnover_breaks import turnover_breaks
 from tallyspark.plans import coverage, jobs, month_ends, quality, staging
 from tallyspark.plans import profile as prof
 from tallyspark.plans.user_tables import rows_per_user, store_by_user
@@ -476,6 +480,19 @@ def account_history(spark: SparkSession, folder: str) -> DataFrame:
     return account_periods(staging.stage_accounts(raw.withColumn("raw", F.col("data"))).withColumnRenamed("raw", "data"))
 
 
+def ledger_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ledger with the account details and device each user had at the time of the entry."""
+    entries = staging.stage_ledger(current_rows(_ledger(spark, folder)), leaves=staging.ENTRY_FIELDS)
+    table = entries_in_context(entries, account_history(spark, folder), _events(spark, folder))
+    return _replaced(spark, "ledger-in-context", folder, table)
+
+
+def gmv_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The months from January 2020 to May 2022 in which a user's turnover moved to a new level."""
+    entries = staging.ledger_entries(current_rows(_ledger(spark, folder)))
+    return turnover_breaks(entries, date(2020, 1, 1), date(2022, 5, 1))
+
+
 def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many users, entries and how much money lack what the profile needs."""
     return coverage.profile_coverage(_entries(spark, folder), _accounts(spark, folder), _events(spark, folder))
