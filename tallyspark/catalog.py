@@ -40,6 +40,7 @@ from tallyspark.plans import coverage, jobs, month_ends, quality, staging
 from tallyspark.plans import profile as prof
 from tallyspark.plans.user_tables import rows_per_user, store_by_user
 from tallyspark.session import ensure_checkpoint_dir, job_folder, run_folder
+from tallyspark.streaming import activity
 from tallyspark.streaming import jobs as streams
 from tallyspark.operators.normalize import normalize_json
 from tallyspark.operators.normalize import normalize_tolerant as normalize_tolerant_steps
@@ -599,6 +600,24 @@ def stream_feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.with_unbroken_rules(_kept_up_to_date(spark, "stream-feed-quality-report", report), FEEDS)
 
 
+def app_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits to the app, kept up to date as events arrive."""
+    slots = activity.session_stream(_feed_stream(spark, folder, ANALYTICS))
+    return activity.sessions(_kept_up_to_date(spark, "app-sessions", slots))
+
+
+def inactive_users(spark: SparkSession, folder: str, as_of: acc.AsOf = EXTRACT_AS_OF) -> DataFrame:
+    """Users who fell silent for 30 days, and when they returned, from the ledger and the app's events."""
+    slots = activity.activity_stream(_feed_stream(spark, folder, LEDGER), _feed_stream(spark, folder, ANALYTICS))
+    return activity.inactive_spells(_kept_up_to_date(spark, "inactive-users", slots), as_of)
+
+
+def entries_after_events(spark: SparkSession, folder: str) -> DataFrame:
+    """What each user did in the app in the ten minutes before each ledger entry."""
+    steps = activity.entry_steps_stream(_feed_stream(spark, folder, LEDGER), _feed_stream(spark, folder, ANALYTICS))
+    return activity.entry_steps(_kept_up_to_date(spark, "entries-after-events", steps))
+
+
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the three feeds that break a quality rule, with their raw cells.
 

@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyspark.functions.timetext import calendar_month, month_of_year, to_utc_datetime
 from tallyspark.operators import accounts as acc
@@ -100,7 +101,10 @@ class FeatureStream:
 
     def table(self, path: str) -> KeyedTable:
         """The table at ``path``, for writing and reading."""
-        return KeyedTable(self.aggregated.sparkSession, path, self.finish(self.aggregated).schema, self.keys)
+        return self._keyed(path, self.finish(self.aggregated).schema)
+
+    def _keyed(self, path: str, schema: StructType) -> KeyedTable:
+        return KeyedTable(self.aggregated.sparkSession, path, schema, self.keys)
 
     def start(self, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start, or resume, writing each batch's changed keys to the table at ``path``."""

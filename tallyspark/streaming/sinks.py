@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.timetext import utc_date
+
 BATCH = "batch"
 BEFORE_FIRST_BATCH = -1
 SNAPSHOT_EVERY = 50
@@ -96,3 +98,35 @@ class KeyedTable:
         for folder in needless:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class DailyLog:
+    """The rows that micro-batches brought, stored by the UTC day of their ``time``.
+
+    Each batch has its own folder within a day, which a replay replaces. Feeds
+    arrive roughly in order of time, so a batch writes to few days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.schema = T.StructType([*schema.fields, T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())])
+
+    def create(self) -> None:
+        """Make the log readable before its first batch; an existing log keeps its rows."""
+        self._write(self.spark.createDataFrame([(None,) * (len(self.schema) - 2)], T.StructType(self.schema.fields[:-2])), BEFORE_FIRST_BATCH)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Take the rows of one micro-batch."""
+        self._write(rows, batch)
+
+    def around(self, rows: DataFrame, batch: int, reach: int) -> DataFrame:
+        """What is stored for the days within ``reach`` microseconds of ``rows``; ``new`` marks those of ``batch``."""
+        times = [F.timestamp_micros(F.unix_micros("time") + shift) for shift in {-reach, 0, reach}]
+        days = [row.day for row in rows.select(F.explode(F.array(*map(utc_date, times))).alias("day")).distinct().collect()]
+        folders = ",".join(["__HIVE_DEFAULT_PARTITION__", *[f"{day:%Y-%m-%d}" for day in days]])
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(f"{self.path}/day={{{folders}}}")
+        return stored.where(F.col("day").isNotNull()).withColumn("new", F.col(BATCH) == batch).drop("day", BATCH)
+
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        rows = rows.withColumns({"day": utc_date("time"), BATCH: F.lit(batch).cast("long")})
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", BATCH).parquet(self.path)
