@@ -101,32 +101,36 @@ class KeyedTable:
 
 
 class DailyLog:
-    """The rows that micro-batches brought, stored by the UTC day of their ``time``.
+    """The rows that micro-batches brought, for reading back single UTC days of their ``time``.
 
-    Each batch has its own folder within a day, which a replay replaces. Feeds
-    arrive roughly in order of time, so a batch writes to few days.
+    A folder per month keeps a backfill of years from making thousands of
+    files. Within it each batch has its own folder, which a replay replaces, with
+    rows sorted by day, so that reading a day skips what other days' batches wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.schema = T.StructType([*schema.fields, T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())])
+        self.spark, self.path, self.rows = spark, path.rstrip("/"), schema
+        stored = [T.StructField("day", T.DateType()), T.StructField("month", T.StringType()), T.StructField(BATCH, T.LongType())]
+        self.schema = T.StructType([*schema.fields, *stored])
 
     def create(self) -> None:
         """Make the log readable before its first batch; an existing log keeps its rows."""
-        self._write(self.spark.createDataFrame([(None,) * (len(self.schema) - 2)], T.StructType(self.schema.fields[:-2])), BEFORE_FIRST_BATCH)
+        self.write_batch(self.spark.createDataFrame([(None,) * len(self.rows)], self.rows), BEFORE_FIRST_BATCH)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Take the rows of one micro-batch."""
-        self._write(rows, batch)
+        rows = rows.withColumn("day", utc_date("time")).withColumn("month", F.date_format("day", "yyyy-MM")).withColumn(BATCH, F.lit(batch).cast("long"))
+        writer = rows.sortWithinPartitions("month", BATCH, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", BATCH).parquet(self.path)
 
     def around(self, rows: DataFrame, batch: int, reach: int) -> DataFrame:
         """What is stored for the days within ``reach`` microseconds of ``rows``; ``new`` marks those of ``batch``."""
         times = [F.timestamp_micros(F.unix_micros("time") + shift) for shift in {-reach, 0, reach}]
-        days = [row.day for row in rows.select(F.explode(F.array(*map(utc_date, times))).alias("day")).distinct().collect()]
-        folders = ",".join(["__HIVE_DEFAULT_PARTITION__", *[f"{day:%Y-%m-%d}" for day in days]])
-        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(f"{self.path}/day={{{folders}}}")
-        return stored.where(F.col("day").isNotNull()).withColumn("new", F.col(BATCH) == batch).drop("day", BATCH)
-
-    def _write(self, rows: DataFrame, batch: int) -> None:
-        rows = rows.withColumns({"day": utc_date("time"), BATCH: F.lit(batch).cast("long")})
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", BATCH).parquet(self.path)
+        found = rows.select(F.explode(F.array(*map(utc_date, times))).alias("day")).distinct()
+        # At most one row per calendar day.
+        days = found.select("day", F.date_format("day", "yyyy-MM").alias("month")).collect()
+        # The folder of rows without a time holds one row, so there is always something to read.
+        folders = ",".join(["__HIVE_DEFAULT_PARTITION__", *sorted({row.month for row in days})])
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(f"{self.path}/month={{{folders}}}")
+        wanted = F.col("day").isin([row.day for row in days])
+        return stored.where(wanted).withColumn("new", F.col(BATCH) == batch).select(*self.rows.names, "new")
