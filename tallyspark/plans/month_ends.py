@@ -1,8 +1,8 @@
 """The user profile as it stood at each of many instants, from one pass over the feeds.
 
 Each feed row is first added up with the rows that enter the profile at the
-same instant. Only these sums, at most one per user, instant and month of the
-year, are then repeated for every later instant.
+same instant. Running totals over these sums give a user's profile wherever it
+changes, and only finished profiles are repeated for the instants in between.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.timetext import (
@@ -37,49 +37,51 @@ def profiles_as_of(entries: DataFrame, accounts: DataFrame, events: DataFrame, i
     """
     literals = [timestamp_literal(instant) for instant in instants]
 
-    def first_instant(time: Column) -> Column:
-        """Position of the first instant after ``time``."""
-        return reduce(add, [(time >= instant).cast("int") for instant in literals])
-
     def dated(rows: DataFrame, time: Column) -> DataFrame:
-        return rows.withColumn("since", first_instant(time)).where(F.col("since") < len(literals))
-
-    def at_every_instant(sums: DataFrame) -> DataFrame:
-        later = F.explode(F.sequence("since", F.lit(len(literals) - 1)))
-        return sums.withColumn("instant", later)
-
-    months = tx.per_month(dated(entries, F.col(tx.TIME)), month_of_year(F.col(tx.TIME)), "since")
-    sums = [F.sum(name).alias(name) for name in months.columns if name not in ("user_id", "month", "since")]
-    money = (
-        at_every_instant(months)
-        .groupBy("user_id", "instant", "month")
-        .agg(*sums)
-        .groupBy("user_id", "instant")
-        .agg(*tx.month_totals(), *tx.month_medians())
-        .where(tx.has_credit_and_debit())
-    )
+        """Rows before the last instant, with the position of the first one after their ``time``."""
+        # An exploded column is computed once per row, however often it is compared.
+        known = rows.select("*", F.explode(F.array(time)).alias("known")).where(F.col("known") < literals[-1])
+        return known.withColumn("since", reduce(add, [(F.col("known") >= instant).cast("int") for instant in literals]))
 
+    months = tx.per_month(dated(entries, F.col(tx.TIME)), month_of_year(F.col("known")), "since")
     snapshots = dated(accounts, F.col("timestamp")).groupBy("user_id", "since").agg(
-        F.sum(acc.STARS).alias("stars"), F.count(acc.STARS).alias("rated"), F.max(acc.ACTIVITY).alias("active"), F.min(acc.SIGNUP).alias("signup")
+        F.sum(acc.STARS).alias("stars"),
+        F.count(acc.STARS).alias("rated"),
+        F.max(acc.ACTIVITY).alias("active"),
+        F.min(acc.SIGNUP).alias("signup"),
+        F.count(F.lit(1)).alias("snapshots"),
     )
-    users = at_every_instant(snapshots).groupBy("user_id", "instant").agg(
-        F.try_divide(F.sum("stars"), F.sum("rated")).alias("rating"), F.max("active").alias("active"), F.min("signup").alias("signup")
+    by_time = Window.partitionBy("user_id").orderBy("since")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {"stars": F.sum, "rated": F.sum, "active": F.max, "signup": F.min, "snapshots": F.sum}
+    changes = (
+        months.unionByName(snapshots, allowMissingColumns=True)
+        .select(
+            "user_id",
+            "since",
+            F.lead("since", 1, len(literals)).over(by_time).alias("until"),
+            *[total(name).over(so_far).alias(name) for name, total in running.items()],
+            *tx.running_totals(so_far),
+        )
+        # Of rows that enter at one instant, the last has the totals of all.
+        .where((F.col("since") < F.col("until")) & (F.col("snapshots") > 0) & tx.has_credit_and_debit())
+        .withColumn("rating", F.try_divide("stars", "rated"))
     )
 
-    time = parse_feed_time("event_timestamp")
     # The first event of all is the first one at every instant after it.
-    devices = dated(events, time).groupBy("user_id").agg(dev.first_device(), F.min("since").alias("since"))
+    first = dev.first_device(time=F.col("known"))
+    devices = dated(events, parse_feed_time("event_timestamp")).groupBy("user_id").agg(first, F.min("since").alias("seen"))
 
-    created = F.element_at(F.array(*literals), F.col("instant") + 1)
+    start = F.greatest("since", "seen")
     today = utc_date("created_at")
     return (
-        money.join(users, ["user_id", "instant"])
-        .join(devices, "user_id")
-        .where(F.col("since") <= F.col("instant"))
-        .withColumn("created_at", created)
+        changes.join(devices, "user_id")
+        .where(start < F.col("until"))
+        .select("*", *tx.running_medians(), *dev.device_columns())
+        .withColumn("instant", F.explode(F.sequence(start, F.col("until") - 1)))
+        .withColumn("created_at", F.element_at(F.array(*literals), F.col("instant") + 1))
         .withColumn("user_last_activity", epoch_seconds_to_timestamp("active"))
         .withColumn("days_since_last_activity", days_between(epoch_seconds_to_utc_date("active"), today))
         .withColumn("days_since_signup", days_between(epoch_seconds_to_utc_date("signup"), today))
-        .select("*", *dev.device_columns())
         .select(*PROFILE_COLUMNS)
     )
