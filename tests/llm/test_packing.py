@@ -5,10 +5,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyspark.llm import packing
+from tallyspark.llm.word_tokens import WordEncoder
 from tests.llm import rows
 
 
@@ -56,6 +58,25 @@ def test_round_trip(spark, tokenizer, size):
         assert sum(padding(n, size) for n in lengths) < size + 0.01 * sum(lengths)
 
 
+def test_words_of_the_same_parts_are_encoded_once(tokenizer):
+    encoder = WordEncoder(tokenizer)
+    ids, ends = encoder.encode(pa.array(["Straße straße, STRAßE. (Straße)", None, "straße's"]), 2)
+    plain = Tokenizer.from_file(tokenizer).encode("Straße straße, STRAßE. (Straße)", add_special_tokens=False).ids
+    assert ids[: ends[0]].tolist() == [*plain, 2] and ends[1] == ends[0] + 1
+    assert encoder.known.keys() == {"", "straße", ",", ".", "(", ")", "'s"}
+
+
+def test_ids_are_those_of_the_tokenizer_for_any_characters(tokenizer):
+    """Words of random characters up to U+017F, made up for the test."""
+    pick = np.random.default_rng(5)
+    words = ["".join(map(chr, pick.integers(0x21, top, size))) for top in (0x7F, 0x100, 0x180) for size in pick.integers(1, 9, 3000)]
+    texts = [" ".join(words[i : i + 30]) for i in range(0, len(words), 30)]
+    ids, ends = WordEncoder(tokenizer).encode(pa.array(texts), 2)
+    plain = Tokenizer.from_file(tokenizer)
+    for text, found in zip(texts, np.split(ids, ends)):
+        assert found.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_empty_table_and_repeated_rows(spark, tokenizer):
     docs = spark.createDataFrame([(None, "a"), (1, None), (1, None)], "doc_id long, text string").coalesce(1)
     assert packing.pack(docs.limit(0), tokenizer, 2).collect() == []
