@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.shared import text_slices
-from tallyspark.llm.word_tokens import word_encoder
+from tallyspark.llm.word_tokens import WordEncoder, word_encoder
 
 #: What it costs to cut a document at a sentence end, or within a sentence, in padding tokens.
 SENTENCE_CUT, WORD_CUT = 8, 32
 #: A sentence longer than this may also be cut every so many tokens.
 LONG_SENTENCE = 256
+#: Bytes of text that are encoded at once; encoding takes many times their memory.
+TEXT_AT_ONCE = 1_000_000
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -150,23 +152,29 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, id_col:
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
-        packer = Packer(size, TaskContext.get().partitionId() << 33)
-        kind = None
-        for batch in batches:
-            kind = batch.column("doc_id").type
-            for start, end in text_slices(batch, "text"):
-                part = batch.slice(start, end - start)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed(batches, word_encoder(tokenizer), Packer(size, TaskContext.get().partitionId() << 33), end_id)
+
+    kind = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(run, f"doc_id {kind}, {PIECE}")
+
+
+def packed(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, packer: Packer, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of all documents (``doc_id, text``) in ``batches``."""
+    kind = None
+    for batch in batches:
+        kind = batch.column("doc_id").type
+        for start, end in text_slices(batch, "text"):
+            held = batch.slice(start, end - start)
+            for first, last in text_slices(held, "text", TEXT_AT_ONCE):
+                part = held.slice(first, last - first)
                 ids, ends = encoder.encode(part.column("text"), end_id)
                 stops = np.flatnonzero(encoder.ends_sentence[ids]) + 1
                 packer.add(part.column("doc_id").to_pylist(), ids, ends, stops)
-                yield _as_batch(packer.pieces(final=False), kind)
-        if kind is not None:
-            yield _as_batch(packer.pieces(final=True), kind)
-
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(packed, f"doc_id {kind}, {PIECE}")
+            # Cuts are chosen over more text than is encoded at once, so that they are better.
+            yield _as_batch(packer.pieces(final=False), kind)
+    if kind is not None:
+        yield _as_batch(packer.pieces(final=True), kind)
 
 
 def _as_batch(pieces: list[tuple], kind: pa.DataType) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: Word parts whose ids are remembered (some 200 bytes each); longer ones are not.
-REMEMBERED, LONGEST = 600_000, 40
+REMEMBERED, LONGEST = 200_000, 40
 #: In words without these, lower-casing and composition treat characters one by one, and no special token stands.
 SPECIAL = r"[^\x21-\x7E\x{A1}-\x{FF}]|<\|"
 

@@ -1,6 +1,8 @@
 """Packing: every token of every document once, in order, in full sequences."""
 
 import os
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -77,6 +79,44 @@ def test_ids_are_those_of_the_tokenizer_for_any_characters(tokenizer):
         assert found.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
+#: Packs 8 MB of words of random letters, made up for the test, and prints by how many MB memory grew at most.
+PEAK = """
+import re, sys
+import numpy as np, pyarrow as pa
+from tallyspark.llm import packing
+from tallyspark.llm.word_tokens import word_encoder
+
+def peak():
+    return int(re.search(r"VmHWM:\\s+(\\d+)", open("/proc/self/status").read())[1]) / 1024
+
+def batches():
+    pick = np.random.default_rng(7)
+    for _ in range(2):
+        words = pick.integers(97, 123, (200, 2_500, 8), np.uint8)
+        words[:, :, 7] = 32
+        yield pa.record_batch({"doc_id": pa.array(range(200)), "text": pa.array([w.tobytes().decode() for w in words])})
+
+encoder = word_encoder(sys.argv[1])
+before = peak()
+assert sum(b.num_rows for b in packing.packed(batches(), encoder, packing.Packer(4096, 0), 2)) >= 400
+print(peak() - before)
+"""
+
+
+def test_memory_stays_small_when_most_words_are_new(tokenizer):
+    done = subprocess.run([sys.executable, "-c", PEAK, tokenizer], capture_output=True, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert float(done.stdout) < 300
+
+
+def test_cuts_do_not_depend_on_how_much_is_encoded_at_once(tokenizer, monkeypatch):
+    texts = [rows.prose(i, 20 + i % 90) for i in range(200)]
+    batch = pa.record_batch({"doc_id": pa.array(range(200)), "text": pa.array(texts)})
+    pieces = lambda: pa.Table.from_batches(packing.packed(iter([batch]), WordEncoder(tokenizer), packing.Packer(64, 0), 2))
+    whole = pieces()
+    monkeypatch.setattr(packing, "TEXT_AT_ONCE", 2_000)
+    assert pieces().equals(whole)
+
+
 def test_empty_table_and_repeated_rows(spark, tokenizer):
     docs = spark.createDataFrame([(None, "a"), (1, None), (1, None)], "doc_id long, text string").coalesce(1)
     assert packing.pack(docs.limit(0), tokenizer, 2).collect() == []
